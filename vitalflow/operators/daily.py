@@ -178,3 +178,16 @@ daily AS (
 )"""
 
 DAILY_METRICS_SQL = "WITH " + DAILY_METRICS_CTE + "\nSELECT * FROM daily"
+
+
+def _one_metric_sql(type_id: str, expr: str, name: str) -> str:
+    return ("WITH " + DAILY_METRICS_CTE + f"""
+SELECT subject_id, date, {expr} AS {name} FROM contrib
+WHERE date IS NOT NULL AND type = '{type_id}' GROUP BY subject_id, date""")
+
+
+DAILY_RESTING_HR_SQL = _one_metric_sql(RESTING_HR_TYPE, "avg(num)", "resting_hr")
+DAILY_HRV_SQL = _one_metric_sql(HRV_TYPE, "avg(num)", "hrv")
+DAILY_SLEEP_HOURS_SQL = _one_metric_sql(SLEEP_TYPE, "sum(secs) / 3600.0", "sleep_hours")
+DAILY_WORKOUT_MINUTES_SQL = _one_metric_sql(
+    EXERCISE_TYPE, "CAST(sum(coalesce(num, 0.0)) AS DOUBLE)", "workout_minutes")

@@ -90,3 +90,22 @@ def add_all_features(joined: DataFrame) -> DataFrame:
     cols = feature_columns()
     base = joined.drop(*[c for c in cols if c in joined.columns])
     return base.withColumns(cols)
+
+
+# Reference SQL (DuckDB): the joined rows with the seven features; ``joined`` is
+# defined by the caller's preceding common table expressions.
+COMBINED_CTE = """
+combined AS (
+  SELECT j.*,
+    CASE WHEN count(resting_hr) OVER w7 >= 3 THEN avg(resting_hr) OVER w7 END AS resting_hr_7d_mean,
+    resting_hr - CASE WHEN count(resting_hr) OVER w7 >= 3 THEN avg(resting_hr) OVER w7 END
+      AS resting_hr_diff_from_7d_mean,
+    CASE WHEN count(hrv) OVER w7 >= 3 THEN avg(hrv) OVER w7 END AS hrv_7d_mean,
+    hrv - CASE WHEN count(hrv) OVER w7 >= 3 THEN avg(hrv) OVER w7 END AS hrv_diff_from_7d_mean,
+    avg(sleep_hours) OVER w3 AS sleep_3d_avg,
+    sum(workout_minutes) OVER w3 AS workout_load_3d_sum,
+    sum(workout_minutes) OVER w7 AS workout_load_7d_sum
+  FROM joined j
+  WINDOW w7 AS (PARTITION BY subject_id ORDER BY date, entry_id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         w3 AS (PARTITION BY subject_id ORDER BY date, entry_id ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+)"""

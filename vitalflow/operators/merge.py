@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalflow.constants import DAILY_COLUMNS, MANUAL_COLUMNS, MANUAL_RATINGS
+from vitalflow.constants import DAILY_COLUMNS, MANUAL_COLUMNS, MANUAL_RATINGS, MANUAL_SCALES
+from vitalflow.operators.daily import DAILY_METRICS_CTE
 
 
 def merge_manual_inputs(daily: DataFrame, manual: DataFrame) -> DataFrame:
@@ -84,3 +85,55 @@ def manual_input_range_checks(manual: DataFrame, scales: dict) -> DataFrame:
 
 
 MANUAL_OUTPUT = list(MANUAL_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests as oracles.
+MANUAL_CTE = r"""
+manual AS (
+  SELECT entry_id, subject_id,
+    CASE WHEN regexp_full_match(trim(date), '\d{4}-\d{2}-\d{2}') THEN try_cast(trim(date) AS DATE) END AS date,
+    fatigue, soreness, readiness, bjj, lifting, intensity, note, submitted_at
+  FROM manual_inputs
+)"""
+
+JOINED_CTE = """
+joined AS (
+  SELECT d.subject_id, d.date, d.resting_hr, d.hrv, d.sleep_hours, d.workout_minutes,
+    m.entry_id, m.fatigue, m.soreness, m.readiness, m.bjj, m.lifting, m.intensity, m.note, m.submitted_at
+  FROM daily d JOIN manual m ON d.subject_id = m.subject_id AND d.date = m.date
+)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+MANUAL_INPUTS_SCAN_SQL = _with(MANUAL_CTE) + "\nSELECT * FROM manual"
+
+MERGE_MANUAL_INPUTS_SQL = _with(DAILY_METRICS_CTE, MANUAL_CTE, JOINED_CTE) + "\nSELECT * FROM joined"
+
+MERGE_COVERAGE_SQL = _with(DAILY_METRICS_CTE, MANUAL_CTE, JOINED_CTE) + """
+, d AS (SELECT subject_id, count(*) AS n FROM daily GROUP BY subject_id),
+m AS (SELECT subject_id, count(*) AS n FROM manual WHERE date IS NOT NULL GROUP BY subject_id),
+j AS (SELECT subject_id, count(*) AS n FROM joined GROUP BY subject_id)
+SELECT s.subject_id, coalesce(d.n, 0) AS daily_rows, coalesce(m.n, 0) AS manual_rows,
+       coalesce(j.n, 0) AS joined_rows
+FROM (SELECT subject_id FROM d UNION SELECT subject_id FROM m) s
+LEFT JOIN d USING (subject_id) LEFT JOIN m USING (subject_id) LEFT JOIN j USING (subject_id)"""
+
+MANUAL_DAY_DUPLICATES_SQL = _with(MANUAL_CTE) + """
+, dated AS (SELECT * FROM manual WHERE date IS NOT NULL),
+kinds AS (SELECT DISTINCT subject_id, date, fatigue, soreness, readiness, bjj, lifting, intensity FROM dated)
+SELECT r.subject_id, r.date, r.reports, k.distinct_values
+FROM (SELECT subject_id, date, count(*) AS reports FROM dated GROUP BY ALL HAVING count(*) >= 2) r
+JOIN (SELECT subject_id, date, count(*) AS distinct_values FROM kinds GROUP BY ALL) k USING (subject_id, date)"""
+
+
+def _range_check_sql(column: str, lo: int, hi: int) -> str:
+    return (f"SELECT '{column}' AS \"column\", count(*) FILTER (WHERE {column} < {lo}) AS below, "
+            f"count(*) FILTER (WHERE {column} > {hi}) AS above, "
+            f"count(*) FILTER (WHERE {column} IS NULL) AS nulls FROM manual_inputs")
+
+
+MANUAL_INPUT_RANGE_CHECKS_SQL = "\nUNION ALL\n".join(
+    _range_check_sql(c, lo, hi) for c, (lo, hi) in MANUAL_SCALES.items())

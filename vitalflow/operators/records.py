@@ -97,3 +97,60 @@ def record_type_counts(records: DataFrame) -> DataFrame:
     counts = records.groupBy("type").agg(F.count(F.lit(1)).alias("records"))
     total = F.sum("records").over(Window.partitionBy())
     return counts.select("type", "records", (F.col("records") / total).alias("share"))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests as oracles.
+TS_SQL = (
+    r"CASE WHEN regexp_full_match({c}, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}') "
+    r"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S %z') END"
+)
+NUM_SQL = (
+    r"CASE WHEN regexp_full_match(trim({c}), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') "
+    r"AND isfinite(try_cast(trim({c}) AS DOUBLE)) THEN try_cast(trim({c}) AS DOUBLE) END"
+)
+
+
+def ts_sql(column: str) -> str:
+    return TS_SQL.replace("{c}", column)
+
+
+def num_sql(column: str) -> str:
+    return NUM_SQL.replace("{c}", column)
+
+
+FILTER_BY_TYPE_SQL = "SELECT * FROM health_records WHERE type = 'HKQuantityTypeIdentifierAppleExerciseTime'"
+
+TYPED_RECORDS_SQL = f"""
+SELECT subject_id, type, {num_sql('value')} AS value, unit, {ts_sql('startDate')} AS start_at, endDate,
+       CAST(substr(startDate, 1, 10) AS DATE) AS date
+FROM health_records WHERE {ts_sql('startDate')} IS NOT NULL"""
+
+ASLEEP_STAGE_FILTER_SQL = """
+SELECT * FROM health_records
+WHERE type = 'HKCategoryTypeIdentifierSleepAnalysis'
+  AND value IN ('HKCategoryValueSleepAnalysisAsleep', 'HKCategoryValueSleepAnalysisAsleepCore',
+                'HKCategoryValueSleepAnalysisAsleepDeep', 'HKCategoryValueSleepAnalysisAsleepREM')"""
+
+SLEEP_INTERVALS_SQL = f"""
+WITH s AS (
+  SELECT subject_id, value AS stage, {ts_sql('startDate')} AS start_at, {ts_sql('endDate')} AS end_at, endDate
+  FROM ({ASLEEP_STAGE_FILTER_SQL})
+)
+SELECT subject_id, stage, start_at, end_at, (epoch(end_at) - epoch(start_at)) / 3600.0 AS hours,
+       CAST(substr(endDate, 1, 10) AS DATE) AS date
+FROM s WHERE end_at > start_at"""
+
+RECORD_PARSE_FAILURES_SQL = f"""
+SELECT type, count(*) AS records,
+       count(*) FILTER (WHERE {ts_sql('startDate')} IS NULL) AS bad_start,
+       count(*) FILTER (WHERE {num_sql('value')} IS NULL) AS bad_value
+FROM health_records GROUP BY type"""
+
+RECORD_TYPE_COUNTS_SQL = """
+SELECT type, count(*) AS records, count(*) / sum(count(*)) OVER () AS share
+FROM health_records GROUP BY type"""
+
+TOP_RECORD_TYPES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY records DESC, type) AS INTEGER) AS rank, type, records
+FROM (SELECT type, count(*) AS records FROM health_records WHERE type IS NOT NULL GROUP BY type)
+QUALIFY rank <= 20"""

@@ -60,3 +60,20 @@ def high_risk_alerts(scored: DataFrame) -> DataFrame:
         "subject_id", "date", "entry_id", "risk_score", "sleep_hours", "fatigue", "soreness",
         "resting_hr_diff_from_7d_mean", "hrv_diff_from_7d_mean", "workout_load_3d_sum",
     )
+
+
+# Reference SQL (DuckDB): scores of the ``combined`` rows defined by the caller.
+SCORED_CTE = """
+scored AS (
+  SELECT c.* EXCLUDE (risk_score), CAST(risk_score AS INTEGER) AS risk_score,
+    CASE WHEN risk_score <= 2 THEN 'low' WHEN risk_score <= 5 THEN 'medium' ELSE 'high' END AS risk_level
+  FROM (
+    SELECT *,
+      (CASE WHEN sleep_hours < 6 THEN 2 ELSE 0 END) + (CASE WHEN fatigue >= 8 THEN 2 ELSE 0 END)
+      + (CASE WHEN soreness >= 8 THEN 2 ELSE 0 END)
+      + (CASE WHEN resting_hr_diff_from_7d_mean > 5.0 THEN 1 ELSE 0 END)
+      + (CASE WHEN hrv_diff_from_7d_mean < -5.0 THEN 1 ELSE 0 END)
+      + (CASE WHEN workout_load_3d_sum > 120.0 THEN 2 ELSE 0 END) AS risk_score
+    FROM combined
+  ) c
+)"""

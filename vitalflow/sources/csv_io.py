@@ -24,6 +24,10 @@ from pyspark.sql.types import (
 )
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# An empty text is written as a quoted empty field and a null as a bare empty
+# field. On reading, quoted empties are first mapped to this marker, which no
+# text holds, and then back to the empty string, so the two stay distinct.
+_EMPTY = "\u0000empty\u0000"
 
 _TYPES = {
     "bigint": LongType(), "int": IntegerType(), "double": DoubleType(),
@@ -46,6 +50,8 @@ def _options(writer_or_reader):
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
     )
@@ -63,7 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, step: str) -> D
     writes it.
     """
     try:
-        raw = _options(spark.read).option("multiLine", True).csv(path)
+        raw = _options(spark.read).option("multiLine", True).option("emptyValue", _EMPTY).csv(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             raise FileNotFoundError(f"{path} does not exist: run {step} first") from e
@@ -78,6 +84,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, step: str) -> D
             c = F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT))
         elif isinstance(field.dataType, DateType):
             c = F.try_to_date(c, "yyyy-MM-dd")
+        elif isinstance(field.dataType, StringType):
+            c = F.when(c == F.lit(_EMPTY), F.lit("")).otherwise(c)
         else:
             c = c.try_cast(field.dataType)
         cols.append(c.alias(field.name))
