@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
+# Largest group whose values may be held by one task for an exact percentile.
+IN_TASK_LIMIT = 1_000_000
 
 
 def _order_stat_targets(counts: DataFrame, groups: list[str], probs: list[float]) -> DataFrame:
@@ -32,15 +34,30 @@ def _order_stat_targets(counts: DataFrame, groups: list[str], probs: list[float]
 
 
 def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY, attempts: int = 3) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, attempts: int = 3,
+                    in_task_limit: int = IN_TASK_LIMIT, materialized: bool = False) -> DataFrame:
     """Exact interpolated quantiles per group: ``(groups..., p, q)``.
 
-    Meant for a small number of groups (the brackets are broadcast); for many
-    small groups use ``F.percentile`` in a ``groupBy`` instead.
+    Meant for a small number of groups (the group counts and brackets are small
+    tables); for many small groups use ``F.percentile`` in a ``groupBy`` instead.
+    The non-null values are checkpointed once, since several passes read them,
+    unless the caller says ``long`` is already ``materialized``.
+    When every group holds at most ``in_task_limit`` values, one ``percentile``
+    aggregate is exact and its per-group buffer is bounded by that limit;
+    larger groups take the bracketed search.
     """
     spark = long.sparkSession
     vals = long.select(*groups, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    if not materialized:
+        vals = vals.checkpoint(eager=True)
     counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    counts = spark.createDataFrame(counts.collect(), counts.schema)
+    largest = counts.agg(F.max("n")).first()[0] or 0
+    if largest <= in_task_limit:
+        return vals.groupBy(*groups).agg(F.percentile("v", [float(p) for p in probs]).alias("qs")).select(
+            *groups, F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
+                                            F.col("qs").alias("q"))).alias("z")
+        ).select(*groups, F.col("z.p").alias("p"), F.col("z.q").alias("q"))
     targets = _order_stat_targets(counts, groups, probs)
     found = None
     pending = targets
@@ -96,6 +113,7 @@ def _pick(spark: SparkSession, vals: DataFrame, brackets: DataFrame, groups: lis
         .withColumn("last", F.col("below") + F.col("cum") - 1)
     t = brackets.select(*groups, "p", "r_lo", "r_hi", "frac")
     hit = ranked.join(t, groups + ["p"])
+
     def covering(r):
         return F.min(F.when((F.col("first") <= F.col(r)) & (F.col("last") >= F.col(r)), F.col("v")))
 
@@ -117,6 +135,9 @@ def describe_long(long: DataFrame, groups: list[str], value: str, exact: bool =
     quantiles with rank error at most ``1 / accuracy``.
     """
     v = F.col(value)
+    if exact and pooled:
+        # Several passes follow (statistics, counts, quantiles): compute the input once.
+        long = long.select(*groups, value).checkpoint(eager=True)
     base = long.groupBy(*groups).agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
@@ -129,7 +150,7 @@ def describe_long(long: DataFrame, groups: list[str], value: str, exact: bool =
         ]),
     )
     if exact and pooled:
-        q = exact_quantiles(long, groups, value, [0.25, 0.5, 0.75], accuracy)
+        q = exact_quantiles(long, groups, value, [0.25, 0.5, 0.75], accuracy, materialized=True)
         wide = q.groupBy(*groups).agg(
             F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q25"),
             F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("q50"),
