@@ -110,7 +110,7 @@ def test_incremental_refresh_equals_the_full_table(spark, small_dir, scratch):
     assert_same_rows(second, want, key=["subject_id", "date"])
     # Days no later record touched are carried over unchanged.
     touched = daily_ops.contributions(records.where(F.col("ingested_at") > cutoff)) \
-        .select("subject_id", "date").distinct().toPandas()
+        .where(F.col("type").isNotNull()).select("subject_id", "date").distinct().toPandas()
     keys = set(zip(touched["subject_id"], touched["date"]))
     kept = first[[(s, d) not in keys for s, d in zip(first["subject_id"], first["date"])]]
     assert_same_rows(second.toPandas().merge(kept[["subject_id", "date"]]), kept, key=["subject_id", "date"],

@@ -16,6 +16,8 @@ definitions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ from vitalflow.constants import (
     SLEEP_TYPE,
 )
 from vitalflow.functions.parsing import (
-    coerce_numeric,
+    coerce_numeric_raw,
     duration_seconds,
-    local_date,
+    finite,
+    local_date_of,
     parse_offset_timestamp,
 )
 
@@ -40,34 +43,48 @@ PARTIAL_COLUMNS = [
 ]
 
 
-def record_day(types=DAILY_TYPES):
-    """The local day a record contributes to, or null when it contributes nothing.
-
-    Sleep records count only for an asleep stage with both ends parsing and the
-    end after the start, and belong to their end day; other types belong to
-    their start day when the start parses.
-    """
-    is_sleep = F.col("type") == F.lit(SLEEP_TYPE)
-    secs = duration_seconds(parse_offset_timestamp("startDate"), parse_offset_timestamp("endDate"))
-    sleep_day = F.when(F.col("value").isin(*ASLEEP_STAGES) & (secs > 0), local_date("endDate"))
-    return F.when(F.col("type").isin(*types),
-                  F.when(is_sleep, sleep_day).otherwise(local_date("startDate")))
+# Day given to records that contribute nothing; their ``type`` is null, so no
+# aggregate counts them, and the group is dropped after aggregating.
+NO_DAY = dt.date(1900, 1, 1)
 
 
 def contributions(records: DataFrame, types=DAILY_TYPES) -> DataFrame:
-    """One row per record that feeds a daily metric: key, type, number and sleep seconds."""
+    """One row per record of the daily types: key, type, number and sleep seconds.
+
+    Sleep records count only for an asleep stage with both ends parsing and the
+    end after the start, and belong to their local end day; other types belong
+    to their local start day when the start parses. A record that contributes
+    nothing keeps its row with a null ``type`` and the placeholder ``NO_DAY``.
+
+    Each timestamp and value is parsed once, in a first projection; later
+    projections only read the parsed columns. The day is never null, so
+    Catalyst infers no ``date IS NOT NULL`` filter from a later join on it;
+    such a filter, pushed below the projection, would parse every timestamp a
+    second time.
+    """
     is_sleep = F.col("type") == F.lit(SLEEP_TYPE)
-    secs = duration_seconds(parse_offset_timestamp("startDate"), parse_offset_timestamp("endDate"))
-    return (
-        records.where(F.col("type").isin(*types))
-        .select(
-            "subject_id",
-            record_day(types).alias("date"),
-            "type",
-            F.when(~is_sleep, coerce_numeric("value")).alias("number"),
-            F.when(is_sleep, secs).alias("seconds"),
-        )
-        .where(F.col("date").isNotNull())
+    parsed = records.where(F.col("type").isin(*types)).select(
+        "subject_id", "type", "value", "startDate", "endDate",
+        parse_offset_timestamp("startDate").alias("_start"),
+        F.when(is_sleep, parse_offset_timestamp("endDate")).alias("_end"),
+        F.when(~is_sleep, coerce_numeric_raw("value")).alias("_number"),
+    )
+    secs = duration_seconds(F.col("_start"), F.col("_end"))
+    asleep = F.col("value").isin(*ASLEEP_STAGES) & (secs > 0)
+    day = F.when(is_sleep, F.when(asleep, local_date_of(F.col("_end"), F.col("endDate")))) \
+        .otherwise(local_date_of(F.col("_start"), F.col("startDate")))
+    dated = parsed.select(
+        "subject_id", "type", day.alias("_day"),
+        finite(F.col("_number")).alias("_number"),
+        F.when(is_sleep & asleep, secs).alias("_seconds"),
+    )
+    counts = F.col("_day").isNotNull()
+    return dated.select(
+        "subject_id",
+        F.coalesce(F.col("_day"), F.lit(NO_DAY)).alias("date"),
+        F.when(counts, F.col("type")).alias("type"),
+        F.when(counts, F.col("_number")).alias("number"),
+        F.when(counts, F.col("_seconds")).alias("seconds"),
     )
 
 
@@ -87,8 +104,19 @@ def partial_aggregates():
 
 
 def daily_partials(records: DataFrame, types=DAILY_TYPES) -> DataFrame:
-    """Sums and counts per ``(subject_id, date)``; adding two partials of one key merges them."""
-    return contributions(records, types).groupBy("subject_id", "date").agg(*partial_aggregates())
+    """Sums and counts per ``(subject_id, date)``; adding two partials of one key merges them.
+
+    Groups holding only records that contribute nothing are removed by a
+    condition on an aggregate (no row with a type), which Catalyst keeps above
+    the aggregate.
+    """
+    return (
+        contributions(records, types)
+        .groupBy("subject_id", "date")
+        .agg(*partial_aggregates(), F.count("type").alias("_counted"))
+        .where(F.col("_counted") > 0)
+        .drop("_counted")
+    )
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:

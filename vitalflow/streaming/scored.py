@@ -45,7 +45,7 @@ class ScoredStore:
         daily = self.days.apply(daily_ops.daily_partials(records), version)
         manual_new = typed_manual_inputs(manual_raw)
         manual = self.manual.upsert(manual_new, ["entry_id"], version)
-        touched = (daily_ops.contributions(records).select("subject_id")
+        touched = (daily_ops.contributions(records).where(F.col("type").isNotNull()).select("subject_id")
                    .unionByName(manual_new.select("subject_id")).distinct())
         combined = chain.combined_dataset(
             daily.join(touched, "subject_id", "left_semi"),
