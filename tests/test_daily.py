@@ -97,3 +97,16 @@ def test_empty_input_keeps_the_schema(spark):
     out = daily.daily_metrics(spark.createDataFrame([], SCHEMA))
     assert out.columns == ["subject_id", "date", "resting_hr", "hrv", "sleep_hours", "workout_minutes"]
     assert out.count() == 0
+
+
+def test_session_time_zone_does_not_matter(spark):
+    df = spark.createDataFrame(hand_records(), SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Pacific/Kiritimati", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = daily.daily_metrics(df).collect()
+            got = pd.DataFrame([r.asDict() for r in rows])
+            assert_same_rows(got, EXPECTED, key=["subject_id", "date"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

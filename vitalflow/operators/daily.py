@@ -139,6 +139,17 @@ def finish_daily(partials: DataFrame) -> DataFrame:
     )
 
 
+def sort_by_date(df: DataFrame) -> DataFrame:
+    """Rows in subject and day order (then entry, when present), for files read in order.
+
+    A global sort: Spark samples the keys, range-partitions and sorts each
+    range, so no task holds more than its range. Only sinks whose file order
+    matters need it; joins, windows and aggregates never do.
+    """
+    keys = ["subject_id", "date"] + (["entry_id"] if "entry_id" in df.columns else [])
+    return df.orderBy(*keys)
+
+
 def daily_metrics(records: DataFrame) -> DataFrame:
     """One row per subject and local day with any contributing record; other metrics null."""
     return finish_daily(daily_partials(records)).select(*DAILY_COLUMNS)

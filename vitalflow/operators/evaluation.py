@@ -19,7 +19,8 @@ def confusion_matrix(spark: SparkSession, pairs: DataFrame, actual: str = "risk_
         .agg(F.count(F.lit(1)).alias("rows"))
     grid = spark.createDataFrame(
         [(a, p) for a in RISK_LEVELS for p in RISK_LEVELS], "actual string, predicted string")
-    return F.broadcast(grid).join(counts, ["actual", "predicted"], "left") \
+    # At most nine (actual, predicted) cells: a bounded table to broadcast.
+    return grid.join(F.broadcast(counts), ["actual", "predicted"], "left") \
         .select("actual", "predicted", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 

@@ -21,10 +21,19 @@ def date_spine(daily: DataFrame) -> DataFrame:
 
 
 def missing_days(daily: DataFrame, first: int = 10) -> DataFrame:
-    """Per subject with two or more daily rows: days without a row, and the earliest ``first`` of them."""
-    days = daily.select("subject_id", "date").distinct()
-    eligible = days.groupBy("subject_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    spine = date_spine(days.join(eligible.select("subject_id"), "subject_id", "left_semi"))
+    """Per subject with two or more daily rows: days without a row, and the earliest ``first`` of them.
+
+    The daily table holds one row per subject and day. One aggregate gives each
+    subject's span and row count; the spine of eligible subjects is anti-joined
+    with the daily keys, whose side keeps the partitioning of the daily
+    aggregate, and the earliest gaps are ranked per subject.
+    """
+    days = daily.select("subject_id", "date")
+    span = days.groupBy("subject_id").agg(
+        F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("n"),
+    ).where(F.col("n") >= 2)
+    eligible = span.select("subject_id")
+    spine = span.select("subject_id", F.explode(F.sequence("lo", "hi")).alias("date"))
     gaps = spine.join(days, ["subject_id", "date"], "left_anti")
     w = Window.partitionBy("subject_id").orderBy("date")
     ranked = gaps.withColumn("rn", F.row_number().over(w))

@@ -32,8 +32,9 @@ def risk_level_counts(spark: SparkSession, scored: DataFrame) -> DataFrame:
     per_level = per_subject.groupBy("risk_level").agg(
         F.sum("n").alias("days"), F.count(F.lit(1)).alias("subjects"))
     return (
-        F.broadcast(level_grid(spark))
-        .join(per_level, "risk_level", "left")
+        # At most one row per level: a bounded table to broadcast.
+        level_grid(spark)
+        .join(F.broadcast(per_level), "risk_level", "left")
         .select(
             "risk_level",
             F.coalesce("days", F.lit(0)).cast("bigint").alias("days"),

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalflow.session import checkpointed
+
 DEFAULT_ACCURACY = 10000
 # Largest group whose values may be held by one task for an exact percentile.
 IN_TASK_LIMIT = 1_000_000
@@ -49,7 +51,7 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[
     spark = long.sparkSession
     vals = long.select(*groups, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     if not materialized:
-        vals = vals.checkpoint(eager=True)
+        vals = checkpointed(vals)
     counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
     counts = spark.createDataFrame(counts.collect(), counts.schema)
     largest = counts.agg(F.max("n")).first()[0] or 0
@@ -137,7 +139,7 @@ def describe_long(long: DataFrame, groups: list[str], value: str, exact: bool =
     v = F.col(value)
     if exact and pooled:
         # Several passes follow (statistics, counts, quantiles): compute the input once.
-        long = long.select(*groups, value).checkpoint(eager=True)
+        long = checkpointed(long.select(*groups, value))
     base = long.groupBy(*groups).agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),

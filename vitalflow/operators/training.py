@@ -65,7 +65,8 @@ def label_distribution(spark: SparkSession, split: DataFrame) -> DataFrame:
         [(s, lvl) for s in ("train", "test") for lvl in RISK_LEVELS], f"split string, {TARGET} string")
     totals = counts.groupBy("split").agg(F.sum("rows").alias("split_rows"))
     return (
-        F.broadcast(grid).join(counts, ["split", TARGET], "left")
+        # At most six (split, level) cells and two split totals: bounded tables to broadcast.
+        grid.join(F.broadcast(counts), ["split", TARGET], "left")
         .join(F.broadcast(totals), "split", "left")
         .select(
             "split", TARGET,

@@ -35,7 +35,7 @@ from vitalflow.operators import (
     training,
 )
 from vitalflow.plans import chain, incremental
-from vitalflow.session import work_dir
+from vitalflow.session import checkpointed, work_dir
 from vitalflow.sources import csv_io, exports, tables
 from vitalflow.sources.manual import missing_columns_table, typed_manual_inputs
 
@@ -148,7 +148,7 @@ DAILY_SCHEMA = csv_io.simple_schema(
 def daily_metrics_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the daily table as a headed CSV folder and read it back by column name."""
     path = os.path.join(_out(spark, out_dir, "daily_csv"), "daily_metrics_csv")
-    csv_io.write_csv(_daily(spark, tables_dir), path)
+    csv_io.write_csv(daily_ops.sort_by_date(_daily(spark, tables_dir)), path)
     return csv_io.read_csv(spark, path, DAILY_SCHEMA, step="daily_metrics")
 
 
@@ -229,7 +229,7 @@ COMBINED_SCHEMA = csv_io.simple_schema(
 def combined_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the combined table as a headed CSV folder and read it back for training."""
     path = os.path.join(_out(spark, out_dir, "combined_csv"), "combined_csv")
-    csv_io.write_csv(_combined(spark, tables_dir), path)
+    csv_io.write_csv(daily_ops.sort_by_date(_combined(spark, tables_dir)), path)
     return csv_io.read_csv(spark, path, COMBINED_SCHEMA, step="combined_dataset")
 
 
@@ -331,8 +331,9 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.feature_matrix(_split(spark, tables_dir))
 
 
-def _fill_values(spark: SparkSession, tables_dir: str, exact: bool) -> DataFrame:
-    train = training.feature_matrix(_split(spark, tables_dir)).where(F.col("split") == "train")
+def _fill_values(spark: SparkSession, matrix: DataFrame, exact: bool) -> DataFrame:
+    """Per-feature medians of the training rows of ``matrix``, as a small local table."""
+    train = matrix.where(F.col("split") == "train")
     fill_df = training.median_fill_values(train, MODEL_FEATURES, exact=exact)
     fill_df = spark.createDataFrame(fill_df.collect(), fill_df.schema)
     training.check_fill_values(training.collect_fill_values(fill_df))
@@ -340,16 +341,21 @@ def _fill_values(spark: SparkSession, tables_dir: str, exact: bool) -> DataFrame
 
 
 def median_imputer_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _fill_values(spark, tables_dir, exact=True)
+    return _fill_values(spark, training.feature_matrix(_split(spark, tables_dir)), exact=True)
 
 
 def approx_median_imputer_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _fill_values(spark, tables_dir, exact=False)
+    return _fill_values(spark, training.feature_matrix(_split(spark, tables_dir)), exact=False)
 
 
 def median_imputer_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    matrix = training.feature_matrix(_split(spark, tables_dir))
-    fill = training.collect_fill_values(_fill_values(spark, tables_dir, exact=True))
+    """Every split row with its missing features filled by the training medians.
+
+    The split is computed once and checkpointed: the medians and the filled
+    rows both read it.
+    """
+    matrix = checkpointed(training.feature_matrix(_split(spark, tables_dir)))
+    fill = training.collect_fill_values(_fill_values(spark, matrix, exact=True))
     return training.apply_fill_values(matrix, fill)
 
 

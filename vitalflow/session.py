@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job over the whole population benefits from: adaptive execution
 # coalesces small shuffles, splits skewed join partitions and picks broadcast
@@ -64,3 +64,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one job's outputs."""
     root = checkpoint_root(spark)
     return os.path.join(root, "work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder, cutting its lineage.
+
+    Later passes read the stored rows, and a lost executor does not force the
+    upstream stages to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

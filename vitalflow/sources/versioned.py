@@ -6,6 +6,10 @@ highest committed number. A refresh stopped midway leaves no commit and is
 simply run again: version ``n`` is always computed from the latest version below
 ``n``, so a rerun produces the same table. This gives upserts with
 all-or-nothing visibility on any shared file system, without a table format.
+
+A table has one writer at a time (one job or one streaming query). The writer
+reads the commit log once and then keeps the list of versions it has seen and
+committed, so a micro-batch does not pay a log read for every step.
 """
 
 from __future__ import annotations
@@ -14,7 +18,6 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -22,16 +25,19 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.log_path = os.path.join(path, "_commits")
+        self._versions: set[int] | None = None
 
     def version_path(self, version: int) -> str:
         return os.path.join(self.path, f"v={version:012d}")
 
     def committed(self) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(self.log_path).select("version").distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(r.version for r in rows)
+        if self._versions is None:
+            try:
+                rows = self.spark.read.parquet(self.log_path).select("version").distinct().collect()
+                self._versions = {r.version for r in rows}
+            except AnalysisException:
+                self._versions = set()
+        return sorted(self._versions)
 
     def latest(self, below: int | None = None) -> int | None:
         versions = [v for v in self.committed() if below is None or v < below]
@@ -48,6 +54,8 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self.version_path(version))
         self.spark.createDataFrame([(version,)], "version bigint") \
             .write.mode("append").parquet(self.log_path)
+        self.committed()
+        self._versions.add(version)
         return self.spark.read.parquet(self.version_path(version))
 
     def upsert(self, changed: DataFrame, key: list[str], version: int,
@@ -68,11 +76,3 @@ class VersionedTable:
             merged = keep.unionByName(changed.select(*prev.columns))
         return self.commit(merged, version)
 
-
-def latest_or_empty(table: VersionedTable, schema: str) -> DataFrame:
-    df = table.read()
-    return df if df is not None else table.spark.createDataFrame([], schema)
-
-
-def max_value(df: DataFrame, column: str):
-    return df.agg(F.max(column)).first()[0]
