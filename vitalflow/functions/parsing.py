@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitalflow.constants import TIMESTAMP_PATTERN
 
 # A record timestamp must be exactly "yyyy-MM-dd HH:mm:ss" plus a four-digit offset.
 TIMESTAMP_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}$"
@@ -32,7 +31,7 @@ def parse_offset_timestamp(c) -> Column:
     The pattern check admits only that exact layout; the built-in string cast
     then reads it (impossible dates and times give null). For this layout the
     cast gives the same instants as ``try_to_timestamp`` with the pattern
-    ``TIMESTAMP_PATTERN``, at a fraction of the cost.
+    ``vitalflow.constants.TIMESTAMP_PATTERN``, at a fraction of the cost.
     """
     c = _col(c)
     return F.when(c.rlike(TIMESTAMP_REGEX), c.try_cast("timestamp"))
@@ -89,8 +88,3 @@ def parse_report_date(c) -> Column:
     t = F.trim(_col(c))
     return F.when(t.rlike(DATE_REGEX), F.try_to_date(t, "yyyy-MM-dd"))
 
-
-def nan_to_null(c) -> Column:
-    """Null in place of NaN, so that comparisons and averages skip it."""
-    c = _col(c)
-    return F.when(~F.isnan(c), c)

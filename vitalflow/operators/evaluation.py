@@ -6,10 +6,11 @@ aggregate over the test rows, so the reports cost a single pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.constants import RISK_LEVELS
+from vitalflow.operators import rolling
 
 
 def confusion_matrix(spark: SparkSession, pairs: DataFrame, actual: str = "risk_level",
@@ -73,6 +74,6 @@ def previous_level_prediction(split: DataFrame) -> DataFrame:
 
     The first test row takes the last training row's level.
     """
-    w = Window.partitionBy("subject_id").orderBy("date", "entry_id")
-    return split.withColumn("predicted_level", F.lag("risk_level").over(w)) \
-        .where(F.col("split") == "test")
+    with_previous = rolling.blocked_window(
+        split, ["date", "entry_id"], 1, lambda w: {"predicted_level": F.lag("risk_level").over(w)})
+    return with_previous.where(F.col("split") == "test")

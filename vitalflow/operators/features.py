@@ -5,15 +5,17 @@ the six rows before it, whatever gaps lie between them, and today is part of
 its own baseline. Rows are ordered by ``date`` and then ``entry_id``, which
 makes the order total when a day was reported twice.
 
-All features share one window specification partitioned by ``subject_id``, so
-Spark sorts once and evaluates every frame in the same pass. The window input is
-day-level (one row per self-report), so a subject's partition grows with the
-days it covers, not with its raw record volume.
+All features of one call share one window specification, so Spark sorts once
+and evaluates every frame in the same pass. The window is evaluated per
+subject and four-week block with a halo of the preceding rows
+(``rolling.blocked_window``), so no task holds a whole subject's history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vitalflow.constants import (
@@ -23,73 +25,86 @@ from vitalflow.constants import (
     CHRONIC_LOAD_ROWS,
     SLEEP_WINDOW,
 )
+from vitalflow.operators import rolling
 
 ORDER = ["date", "entry_id"]
 
 
-def subject_window(order: list[str] = ORDER):
-    return Window.partitionBy("subject_id").orderBy(*order)
-
-
-def rows_frame(n: int, order: list[str] = ORDER):
+def rows_frame(w: WindowSpec, n: int) -> WindowSpec:
     """The current row and the ``n - 1`` rows before it."""
-    return subject_window(order).rowsBetween(-(n - 1), Window.currentRow)
+    return w.rowsBetween(-(n - 1), Window.currentRow)
 
 
-def rolling_mean(column: str, rows: int, min_values: int, order: list[str] = ORDER) -> Column:
+def rolling_mean(w: WindowSpec, column: str, rows: int, min_values: int) -> Column:
     """Mean of the non-null values in the frame, null when fewer than ``min_values`` exist."""
-    w = rows_frame(rows, order)
-    return F.when(F.count(column).over(w) >= min_values, F.avg(column).over(w))
+    f = rows_frame(w, rows)
+    return F.when(F.count(column).over(f) >= min_values, F.avg(column).over(f))
 
 
-def rolling_sum(column: str, rows: int, order: list[str] = ORDER) -> Column:
+def rolling_sum(w: WindowSpec, column: str, rows: int) -> Column:
     """Sum of the non-null values in the frame; null, not 0, when all are null."""
-    return F.sum(column).over(rows_frame(rows, order))
+    return F.sum(column).over(rows_frame(w, rows))
 
 
-def baseline_columns(column: str, rows: int = BASELINE_ROWS,
+def baseline_columns(w: WindowSpec, column: str, rows: int = BASELINE_ROWS,
                      min_values: int = BASELINE_MIN_VALUES) -> dict[str, Column]:
-    mean = rolling_mean(column, rows, min_values)
+    mean = rolling_mean(w, column, rows, min_values)
     return {
         f"{column}_7d_mean": mean,
         f"{column}_diff_from_7d_mean": F.col(column) - mean,
     }
 
 
+def sleep_columns(w: WindowSpec, window: int = SLEEP_WINDOW) -> dict[str, Column]:
+    return {f"sleep_{window}d_avg": rolling_mean(w, "sleep_hours", window, 1)}
+
+
+def load_columns(w: WindowSpec) -> dict[str, Column]:
+    return {
+        "workout_load_3d_sum": rolling_sum(w, "workout_minutes", ACUTE_LOAD_ROWS),
+        "workout_load_7d_sum": rolling_sum(w, "workout_minutes", CHRONIC_LOAD_ROWS),
+    }
+
+
+def feature_columns(w: WindowSpec) -> dict[str, Column]:
+    cols = {}
+    cols.update(baseline_columns(w, "resting_hr"))
+    cols.update(baseline_columns(w, "hrv"))
+    cols.update(sleep_columns(w))
+    cols.update(load_columns(w))
+    return cols
+
+
+def add_rolling(joined: DataFrame, build: Callable[[WindowSpec], dict[str, Column]], reach: int) -> DataFrame:
+    """``joined`` plus the columns of ``build``, whose frames reach ``reach`` rows back at most.
+
+    Columns of the same names already present are replaced, not duplicated.
+    """
+    names = list(build(Window.partitionBy("subject_id")))
+    base = joined.drop(*[c for c in names if c in joined.columns])
+    return rolling.blocked_window(base, ORDER, reach, build)
+
+
 def resting_hr_baseline(joined: DataFrame) -> DataFrame:
-    return joined.withColumns(baseline_columns("resting_hr"))
+    return add_rolling(joined, lambda w: baseline_columns(w, "resting_hr"), BASELINE_ROWS - 1)
 
 
 def hrv_baseline(joined: DataFrame) -> DataFrame:
-    return joined.withColumns(baseline_columns("hrv"))
+    return add_rolling(joined, lambda w: baseline_columns(w, "hrv"), BASELINE_ROWS - 1)
 
 
 def sleep_rolling_avg(joined: DataFrame, window: int = SLEEP_WINDOW) -> DataFrame:
-    return joined.withColumn(f"sleep_{window}d_avg", rolling_mean("sleep_hours", window, 1))
+    return add_rolling(joined, lambda w: sleep_columns(w, window), window - 1)
 
 
 def training_load_sums(joined: DataFrame) -> DataFrame:
-    return joined.withColumns({
-        "workout_load_3d_sum": rolling_sum("workout_minutes", ACUTE_LOAD_ROWS),
-        "workout_load_7d_sum": rolling_sum("workout_minutes", CHRONIC_LOAD_ROWS),
-    })
-
-
-def feature_columns() -> dict[str, Column]:
-    cols = {}
-    cols.update(baseline_columns("resting_hr"))
-    cols.update(baseline_columns("hrv"))
-    cols[f"sleep_{SLEEP_WINDOW}d_avg"] = rolling_mean("sleep_hours", SLEEP_WINDOW, 1)
-    cols["workout_load_3d_sum"] = rolling_sum("workout_minutes", ACUTE_LOAD_ROWS)
-    cols["workout_load_7d_sum"] = rolling_sum("workout_minutes", CHRONIC_LOAD_ROWS)
-    return cols
+    return add_rolling(joined, load_columns, CHRONIC_LOAD_ROWS - 1)
 
 
 def add_all_features(joined: DataFrame) -> DataFrame:
     """Every input column plus the seven features; existing columns of those names are replaced."""
-    cols = feature_columns()
-    base = joined.drop(*[c for c in cols if c in joined.columns])
-    return base.withColumns(cols)
+    reach = max(BASELINE_ROWS, SLEEP_WINDOW, ACUTE_LOAD_ROWS, CHRONIC_LOAD_ROWS) - 1
+    return add_rolling(joined, feature_columns, reach)
 
 
 # Reference SQL (DuckDB): the joined rows with the seven features; ``joined`` is

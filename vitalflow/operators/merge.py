@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalflow.constants import DAILY_COLUMNS, MANUAL_COLUMNS, MANUAL_RATINGS, MANUAL_SCALES
+from vitalflow.constants import DAILY_COLUMNS, MANUAL_RATINGS, MANUAL_SCALES
 from vitalflow.operators.daily import DAILY_METRICS_CTE
 
 
@@ -84,8 +84,6 @@ def manual_input_range_checks(manual: DataFrame, scales: dict) -> DataFrame:
     return wide.select(F.explode(parts).alias("r")).select("r.*")
 
 
-MANUAL_OUTPUT = list(MANUAL_COLUMNS)
-
 
 # Reference SQL (DuckDB) over the input tables, used by the tests as oracles.
 MANUAL_CTE = r"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalflow.constants import DAILY_COLUMNS, DAILY_METRICS, PLAUSIBLE_BOUNDS, SLEEP_TARGET_HOURS
-from vitalflow.operators import stats
+from vitalflow.operators import rolling, stats
 
 
 def date_spine(daily: DataFrame) -> DataFrame:
@@ -35,8 +35,7 @@ def missing_days(daily: DataFrame, first: int = 10) -> DataFrame:
     eligible = span.select("subject_id")
     spine = span.select("subject_id", F.explode(F.sequence("lo", "hi")).alias("date"))
     gaps = spine.join(days, ["subject_id", "date"], "left_anti")
-    w = Window.partitionBy("subject_id").orderBy("date")
-    ranked = gaps.withColumn("rn", F.row_number().over(w))
+    ranked = rolling.with_positions(gaps, ["date"], position="rn")
     agg = ranked.groupBy("subject_id").agg(
         F.count(F.lit(1)).alias("missing"),
         F.sort_array(F.collect_list(F.when(F.col("rn") <= first, F.col("date")))).alias("first_missing"),
@@ -58,9 +57,8 @@ def metric_chart_series(daily: DataFrame, target: float = SLEEP_TARGET_HOURS) ->
 
 def preview_daily_rows(daily: DataFrame, n: int = 10) -> DataFrame:
     """Each subject's ``n`` earliest daily rows with their rank by date."""
-    w = Window.partitionBy("subject_id").orderBy("date")
-    return daily.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n) \
-        .select(*DAILY_COLUMNS, "rank")
+    ranked = rolling.with_positions(daily.select(*DAILY_COLUMNS), ["date"], position="rank")
+    return ranked.where(F.col("rank") <= n).select(*DAILY_COLUMNS, "rank")
 
 
 def top_record_types(type_counts: DataFrame, n: int = 20) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalflow.constants import MIN_TRAIN_ROWS, MODEL_FEATURES, RISK_LEVELS, TARGET, TRAIN_SHARE
-from vitalflow.operators import stats
+from vitalflow.operators import rolling, stats
 
 
 class NotEnoughRowsError(ValueError):
@@ -43,13 +43,12 @@ def require_eligible(scored: DataFrame, min_rows: int = MIN_TRAIN_ROWS) -> None:
 
 def chronological_split(scored: DataFrame, share: float = TRAIN_SHARE,
                         min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
-    """Rows of eligible subjects with their 1-based ``position`` and ``split`` (train or test)."""
-    ordered = Window.partitionBy("subject_id").orderBy("date", "entry_id")
-    whole = Window.partitionBy("subject_id")
-    with_pos = scored.withColumns({
-        "position": F.row_number().over(ordered),
-        "n_rows": F.count(F.lit(1)).over(whole),
-    })
+    """Rows of eligible subjects with their 1-based ``position`` and ``split`` (train or test).
+
+    Positions come from per-block counts and a row number within each block
+    (``rolling.with_positions``), so no task holds a whole subject.
+    """
+    with_pos = rolling.with_positions(scored, ["date", "entry_id"])
     train_rows = F.floor(F.col("n_rows") * F.lit(share))
     return (
         with_pos.where(F.col("n_rows") >= min_rows)

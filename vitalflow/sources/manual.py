@@ -1,4 +1,4 @@
-"""Self-reported daily ratings: schema contract and typed scan.
+"""Self-reported daily ratings: required columns and typed scan.
 
 Columns are resolved by name, never by position, so a source with reordered or
 extra columns reads the same; extra columns are kept after the known ones.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.constants import MANUAL_COLUMNS, MANUAL_RATINGS, MANUAL_REQUIRED
+from vitalflow.constants import MANUAL_COLUMNS, MANUAL_REQUIRED
 from vitalflow.functions.parsing import parse_report_date
 
 MANUAL_TYPES = {
@@ -93,6 +93,3 @@ def read_manual_inputs(spark: SparkSession, path: str, fmt: str = "parquet") ->
         raw = spark.read.format(fmt).load(path)
     return typed_manual_inputs(raw)
 
-
-def manual_ratings() -> list[str]:
-    return list(MANUAL_RATINGS)
