@@ -22,6 +22,7 @@ KEYS = {
     "record_parse_failures": ["type"],
     "record_type_counts": ["type"],
     "top_record_types": ["rank"],
+    "preview_records": ["subject_id", "rank"],
     "manual_inputs_scan": ["entry_id"],
     "merge_manual_inputs": ["entry_id"],
     "merge_coverage": ["subject_id"],

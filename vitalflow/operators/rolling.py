@@ -16,6 +16,9 @@ window is small whatever the subject's volume.
 Positions (1-based row numbers in the subject's order) come from per-block row
 counts and a prefix sum over the subject's blocks, plus a row number within the
 block.
+
+Blocks are cut by the ``date`` column, so every order given here must start
+with ``date``; later keys order the rows of one day.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from vitalflow.session import checkpointed
+
 BLOCK_DAYS = 28
 _BLOCK = "_block"
 _HALO = "_halo"
@@ -35,8 +40,12 @@ def _with_block(df: DataFrame, block_days: int) -> DataFrame:
 
 
 def with_halo(df: DataFrame, order: list[str], halo: int, block_days: int = BLOCK_DAYS) -> DataFrame:
-    """``df`` with a block column, plus halo copies of preceding rows (``_halo`` true)."""
-    rows = _with_block(df, block_days).withColumn(_HALO, F.lit(False))
+    """``df`` with a block column, plus halo copies of preceding rows (``_halo`` true).
+
+    The rows are read twice (for the block tails and for the window), so they
+    are checkpointed once rather than computed twice.
+    """
+    rows = checkpointed(_with_block(df, block_days).withColumn(_HALO, F.lit(False)))
     desc_in_block = Window.partitionBy("subject_id", _BLOCK).orderBy(*[F.desc(c) for c in order])
     tails = rows.withColumn("_from_end", F.row_number().over(desc_in_block)) \
         .where(F.col("_from_end") <= halo).drop("_from_end")
@@ -69,8 +78,12 @@ def blocked_window(df: DataFrame, order: list[str], halo: int,
 
 def with_positions(df: DataFrame, order: list[str], position: str = "position",
                    total: str = "n_rows", block_days: int = BLOCK_DAYS) -> DataFrame:
-    """``df`` plus each row's 1-based place in its subject's order and the subject's row count."""
-    rows = _with_block(df, block_days)
+    """``df`` plus each row's 1-based place in its subject's order and the subject's row count.
+
+    The rows are read twice (for the block counts and for the numbering), so
+    they are checkpointed once rather than computed twice.
+    """
+    rows = checkpointed(_with_block(df, block_days))
     per_block = rows.groupBy("subject_id", _BLOCK).agg(F.count(F.lit(1)).alias("_in_block"))
     blocks = Window.partitionBy("subject_id").orderBy(_BLOCK)
     per_block = per_block.withColumns({

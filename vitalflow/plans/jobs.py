@@ -99,6 +99,11 @@ def record_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_ops.record_parse_failures(_records(spark, tables_dir))
 
 
+def preview_records(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Each subject's first three records by local start day and start instant."""
+    return record_ops.preview_records(_records(spark, tables_dir), n)
+
+
 def record_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per exact type text and their share of all records."""
     return record_ops.record_type_counts(_records(spark, tables_dir))

@@ -31,6 +31,7 @@ from vitalflow.operators.merge import (
 from vitalflow.operators.records import (
     ASLEEP_STAGE_FILTER_SQL,
     FILTER_BY_TYPE_SQL,
+    PREVIEW_RECORDS_SQL,
     RECORD_PARSE_FAILURES_SQL,
     RECORD_TYPE_COUNTS_SQL,
     SLEEP_INTERVALS_SQL,
@@ -279,6 +280,7 @@ REFERENCE_SQL = {
     "record_parse_failures": RECORD_PARSE_FAILURES_SQL,
     "record_type_counts": RECORD_TYPE_COUNTS_SQL,
     "top_record_types": TOP_RECORD_TYPES_SQL,
+    "preview_records": PREVIEW_RECORDS_SQL,
     "manual_inputs_scan": MANUAL_INPUTS_SCAN_SQL,
     "merge_manual_inputs": MERGE_MANUAL_INPUTS_SQL,
     "merge_coverage": MERGE_COVERAGE_SQL,
