@@ -110,3 +110,14 @@ def test_session_time_zone_does_not_matter(spark):
             assert_same_rows(got, EXPECTED, key=["subject_id", "date"])
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_stage_breakdown_adds_up_to_sleep_hours(spark):
+    df = spark.createDataFrame(hand_records(), SCHEMA)
+    got = records.sleep_stage_breakdown(df).toPandas().set_index("date")
+    assert got.loc[dt.date(2030, 3, 1), "core_hours"] == 1.25
+    assert got.loc[dt.date(2030, 3, 2), "deep_hours"] == 6.0
+    assert got.loc[dt.date(2030, 3, 2), "rem_hours"] == 0.5
+    assert got.loc[dt.date(2030, 3, 31), "unspecified_hours"] == 7.0
+    sleep = daily.daily_sleep_hours(df).toPandas().set_index("date")["sleep_hours"]
+    assert got["total_hours"].sort_index().tolist() == sleep.sort_index().tolist()

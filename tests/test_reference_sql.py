@@ -23,6 +23,7 @@ KEYS = {
     "record_type_counts": ["type"],
     "top_record_types": ["rank"],
     "preview_records": ["subject_id", "rank"],
+    "sleep_stage_breakdown": ["subject_id", "date"],
     "manual_inputs_scan": ["entry_id"],
     "merge_manual_inputs": ["entry_id"],
     "merge_coverage": ["subject_id"],

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalflow.constants import ASLEEP_STAGES, EXERCISE_TYPE, SLEEP_TYPE
+from vitalflow.constants import ASLEEP_STAGES, EXERCISE_TYPE, SLEEP_STAGE_PREFIX, SLEEP_TYPE
 from vitalflow.operators import rolling
 from vitalflow.functions.parsing import (
     TIMESTAMP_REGEX,
@@ -194,3 +194,35 @@ SELECT subject_id,
        endDate NULLS FIRST, unit NULLS FIRST, startDate) AS INTEGER) AS rank,
   type, value, unit, startDate, endDate
 FROM t QUALIFY rank <= 3"""
+
+
+# Output column of each asleep stage in the per-stage breakdown.
+STAGE_COLUMNS = {
+    SLEEP_STAGE_PREFIX + "AsleepCore": "core_hours",
+    SLEEP_STAGE_PREFIX + "AsleepDeep": "deep_hours",
+    SLEEP_STAGE_PREFIX + "AsleepREM": "rem_hours",
+    SLEEP_STAGE_PREFIX + "Asleep": "unspecified_hours",
+}
+
+
+def sleep_stage_breakdown(records: DataFrame) -> DataFrame:
+    """Per subject and local end day: asleep hours by stage and in total.
+
+    The segments are those of ``sleep_intervals``; ``total_hours`` equals the
+    day's ``sleep_hours`` in the daily table. A stage without segments that day
+    has 0.0. Seconds are summed as integers, so the result does not depend on
+    row order.
+    """
+    secs = duration_seconds(F.col("start_at"), F.col("end_at"))
+    per_stage = [
+        (F.sum(F.when(F.col("stage") == stage, secs).otherwise(F.lit(0))) / 3600.0).alias(name)
+        for stage, name in STAGE_COLUMNS.items()
+    ]
+    return sleep_intervals(records).groupBy("subject_id", "date").agg(
+        *per_stage, (F.sum(secs) / 3600.0).alias("total_hours"))
+
+
+SLEEP_STAGE_BREAKDOWN_SQL = "WITH s AS (" + SLEEP_INTERVALS_SQL + "\n)\nSELECT subject_id, date, " + ", ".join(
+    f"coalesce(sum(epoch(end_at) - epoch(start_at)) FILTER (WHERE stage = '{stage}'), 0) / 3600.0 AS {name}"
+    for stage, name in STAGE_COLUMNS.items()
+) + ", sum(epoch(end_at) - epoch(start_at)) / 3600.0 AS total_hours FROM s GROUP BY subject_id, date"

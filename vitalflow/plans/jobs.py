@@ -94,6 +94,11 @@ def sleep_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_ops.sleep_intervals(_records(spark, tables_dir))
 
 
+def sleep_stage_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asleep hours per subject and local end day, split by stage."""
+    return record_ops.sleep_stage_breakdown(_records(spark, tables_dir))
+
+
 def record_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per type text: records with an unusable start or a non-numeric value."""
     return record_ops.record_parse_failures(_records(spark, tables_dir))

@@ -35,6 +35,7 @@ from vitalflow.operators.records import (
     RECORD_PARSE_FAILURES_SQL,
     RECORD_TYPE_COUNTS_SQL,
     SLEEP_INTERVALS_SQL,
+    SLEEP_STAGE_BREAKDOWN_SQL,
     TOP_RECORD_TYPES_SQL,
     TYPED_RECORDS_SQL,
 )
@@ -277,6 +278,7 @@ REFERENCE_SQL = {
     "typed_records": TYPED_RECORDS_SQL,
     "asleep_stage_filter": ASLEEP_STAGE_FILTER_SQL,
     "sleep_intervals": SLEEP_INTERVALS_SQL,
+    "sleep_stage_breakdown": SLEEP_STAGE_BREAKDOWN_SQL,
     "record_parse_failures": RECORD_PARSE_FAILURES_SQL,
     "record_type_counts": RECORD_TYPE_COUNTS_SQL,
     "top_record_types": TOP_RECORD_TYPES_SQL,
