@@ -41,6 +41,7 @@ KEYS = {
     "risk_level_counts": ["risk_level"],
     "population_daily_risk": ["date"],
     "high_risk_alerts": ["entry_id"],
+    "weekly_risk_summary": ["subject_id", "week_start"],
     "min_rows_guard": ["subject_id"],
     "chronological_split": ["entry_id"],
     "label_distribution": ["split", "risk_level"],

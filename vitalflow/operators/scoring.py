@@ -55,6 +55,22 @@ def population_daily_risk(scored: DataFrame) -> DataFrame:
     return per_day.withColumn("share_high", F.col("high") / F.col("scored"))
 
 
+def weekly_risk_summary(scored: DataFrame) -> DataFrame:
+    """Per subject and ISO week (starting Monday): reported days, mean score and days per level.
+
+    A day reported twice counts twice, as in the scored rows.
+    """
+    lvl = F.col("risk_level")
+    week = F.date_trunc("week", F.col("date")).cast("date")
+    return scored.groupBy("subject_id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("risk_score").alias("mean_score"),
+        F.count_if(lvl == "low").alias("low"),
+        F.count_if(lvl == "medium").alias("medium"),
+        F.count_if(lvl == "high").alias("high"),
+    )
+
+
 def high_risk_alerts(scored: DataFrame) -> DataFrame:
     """Rows scored high, with the values each rule looked at."""
     return scored.where(F.col("risk_level") == "high").select(

@@ -255,6 +255,10 @@ def population_daily_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.population_daily_risk(_scored(spark, tables_dir))
 
 
+def weekly_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.weekly_risk_summary(_scored(spark, tables_dir))
+
+
 def high_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.high_risk_alerts(_scored(spark, tables_dir))
 

@@ -77,6 +77,14 @@ SELECT date, count(*) AS scored,
   count(*) FILTER (WHERE risk_level = 'high') / count(*) AS share_high
 FROM scored GROUP BY date"""
 
+WEEKLY_RISK_SUMMARY_SQL = BASE + """
+SELECT subject_id, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS days,
+  avg(risk_score) AS mean_score,
+  count(*) FILTER (WHERE risk_level = 'low') AS low,
+  count(*) FILTER (WHERE risk_level = 'medium') AS medium,
+  count(*) FILTER (WHERE risk_level = 'high') AS high
+FROM scored GROUP BY ALL"""
+
 HIGH_RISK_ALERTS_SQL = BASE + """
 SELECT subject_id, date, entry_id, risk_score, sleep_hours, fatigue, soreness,
   resting_hr_diff_from_7d_mean, hrv_diff_from_7d_mean, workout_load_3d_sum
@@ -299,6 +307,7 @@ REFERENCE_SQL = {
     "risk_level_counts": RISK_LEVEL_COUNTS_SQL,
     "population_daily_risk": POPULATION_DAILY_RISK_SQL,
     "high_risk_alerts": HIGH_RISK_ALERTS_SQL,
+    "weekly_risk_summary": WEEKLY_RISK_SUMMARY_SQL,
     "min_rows_guard": MIN_ROWS_GUARD_SQL,
     "chronological_split": CHRONOLOGICAL_SPLIT_SQL,
     "label_distribution": LABEL_DISTRIBUTION_SQL,
