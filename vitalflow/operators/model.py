@@ -104,12 +104,15 @@ def coefficients(spark: SparkSession, model: PipelineModel, levels: list[str],
 
 
 def probabilities(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the predicted probability of each modelled level."""
     return model.transform(rows).select(*keep, vector_to_array("probability").alias("probability"))
 
 
 def save_model(model: PipelineModel, path: str) -> None:
+    """Save the fill values and classifier as one unit, replacing what was at ``path``."""
     model.write().overwrite().save(path)
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a unit saved by ``save_model``; it scores feature rows without a label."""
     return PipelineModel.load(path)

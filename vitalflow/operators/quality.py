@@ -100,10 +100,12 @@ def per_subject_summary_statistics(daily: DataFrame) -> DataFrame:
 
 
 def correlation_matrix(daily: DataFrame) -> DataFrame:
+    """Pearson correlations of every ordered pair of daily metrics, subjects pooled."""
     return stats.correlation_long(daily, DAILY_METRICS, [])
 
 
 def per_subject_correlation(daily: DataFrame) -> DataFrame:
+    """Pearson correlations of every ordered pair of daily metrics within each subject."""
     return stats.correlation_long(daily, DAILY_METRICS, ["subject_id"])
 
 
@@ -138,6 +140,7 @@ def _zero_if_null(c: str):
 
 
 def implausible_day(bounds=PLAUSIBLE_BOUNDS):
+    """True for a daily row with any value beyond its plausible bound; nulls never count."""
     cond = F.lit(False)
     for metric, side, bound in bounds:
         c = F.col(metric)

@@ -104,6 +104,7 @@ def median_fill_values(train: DataFrame, features: list[str] = MODEL_FEATURES, e
 
 
 def check_fill_values(fill: dict[str, float | None], features: list[str] = MODEL_FEATURES) -> None:
+    """Fail, naming them, when some features have no training value to take a median of."""
     empty = [f for f in features if fill.get(f) is None]
     if empty:
         raise ValueError("no training value for feature(s): " + ", ".join(empty))

@@ -130,18 +130,25 @@ def approx_subjects_per_type(spark: SparkSession, tables_dir: str, rsd: float =
 # ---------------------------------------------------------------- daily table
 
 def daily_resting_hr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean resting heart rate per subject and local start day (null when no value is numeric)."""
     return daily_ops.daily_resting_hr(_records(spark, tables_dir))
 
 
 def daily_hrv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean heart rate variability per subject and local start day (null when no value is numeric).
+    """
     return daily_ops.daily_hrv(_records(spark, tables_dir))
 
 
 def daily_sleep_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours asleep per subject and local end day, from asleep-stage segments; overlaps count each
+    time.
+    """
     return daily_ops.daily_sleep_hours(_records(spark, tables_dir))
 
 
 def daily_workout_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exercise minutes per subject and local start day (0.0 when every value is non-numeric)."""
     return daily_ops.daily_workout_minutes(_records(spark, tables_dir))
 
 
@@ -175,49 +182,67 @@ def required_columns_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def manual_day_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subject-days reported more than once, with how many distinct rating sets they hold; such
+    days multiply rows in the join.
+    """
     return merge.manual_day_duplicates(_manual(spark, tables_dir))
 
 
 def manual_input_range_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rating column: self-report values under and over the documented scale, and nulls;
+    nothing is removed.
+    """
     return merge.manual_input_range_checks(_manual(spark, tables_dir), MANUAL_SCALES)
 
 
 def merge_manual_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rows inner-joined with self-reports on subject and local day; a day reported twice
+    gives two rows.
+    """
     return _joined(spark, tables_dir)
 
 
 def merge_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject: daily rows, dated self-reports and the rows their join yields."""
     return merge.merge_coverage(_daily(spark, tables_dir), _manual(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- features and scores
 
 def resting_hr_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling 7-row resting heart rate baseline (needs 3 values) and today's deviation from it."""
     out = features.resting_hr_baseline(_joined(spark, tables_dir))
     return out.select(*KEY_COLUMNS, "resting_hr", "resting_hr_7d_mean", "resting_hr_diff_from_7d_mean")
 
 
 def hrv_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling 7-row HRV baseline (needs 3 values) and today's deviation from it."""
     out = features.hrv_baseline(_joined(spark, tables_dir))
     return out.select(*KEY_COLUMNS, "hrv", "hrv_7d_mean", "hrv_diff_from_7d_mean")
 
 
 def sleep_rolling_avg(spark: SparkSession, tables_dir: str, window: int = SLEEP_WINDOW) -> DataFrame:
+    """Mean sleep hours over the current and previous ``window - 1`` joined rows."""
     out = features.sleep_rolling_avg(_joined(spark, tables_dir), window)
     return out.select(*KEY_COLUMNS, "sleep_hours", f"sleep_{window}d_avg")
 
 
 def training_load_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acute (3-row) and chronic (7-row) training loads: sums of exercise minutes, null when all
+    are missing.
+    """
     out = features.training_load_sums(_joined(spark, tables_dir))
     return out.select(*KEY_COLUMNS, "workout_minutes", "workout_load_3d_sum", "workout_load_7d_sum")
 
 
 def all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The joined rows with all seven rolling baselines and loads added in one pass."""
     return features.add_all_features(_joined(spark, tables_dir))
 
 
 def combined_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Join daily metrics with self-reports, add the rolling features and write the combined table."""
+    """Join daily metrics with self-reports, add the rolling features and write the combined table.
+    """
     path = os.path.join(_out(spark, out_dir, "combined"), "combined")
     return chain.write_table(_combined(spark, tables_dir), path)
 
@@ -244,76 +269,104 @@ def combined_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each combined subject-day's overload risk score (0 to 10) and level."""
     return _scored(spark, tables_dir).select(*KEY_COLUMNS, "risk_score", "risk_level")
 
 
 def risk_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored subject-days and distinct subjects per risk level, all three levels present."""
     return scoring.risk_level_counts(spark, _scored(spark, tables_dir))
 
 
 def population_daily_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar day: scored rows by level, their total and the share scored high."""
     return scoring.population_daily_risk(_scored(spark, tables_dir))
 
 
 def weekly_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and ISO week: reported days, mean risk score and days at each level."""
     return scoring.weekly_risk_summary(_scored(spark, tables_dir))
 
 
 def high_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subject-days scored high, with the values each rule looked at."""
     return scoring.high_risk_alerts(_scored(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- quality
 
 def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every calendar day between each subject's first and last daily row."""
     return quality.date_spine(_daily(spark, tables_dir))
 
 
 def missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject with two or more daily rows: days without data, and the first ten of them."""
     return quality.missing_days(_daily(spark, tables_dir))
 
 
 def metric_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-format daily series per subject and metric, with the 7-hour sleep target, for charts."""
     return quality.metric_chart_series(_daily(spark, tables_dir))
 
 
 def preview_daily_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Each subject's ten earliest daily rows, ranked by date."""
     return quality.preview_daily_rows(_daily(spark, tables_dir), n)
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per column of the daily table and of the combined table."""
     return quality.null_counts({"daily": _daily(spark, tables_dir), "combined": _combined(spark, tables_dir)})
 
 
 def summary_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact interpolated quartiles of each daily
+    metric, all subjects pooled.
+    """
     return quality.summary_statistics(_daily(spark, tables_dir), exact=True)
 
 
 def approx_summary_statistics(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """As ``summary_statistics`` with approximate quartiles (rank error at most ``1 / accuracy``),
+    for very large inputs.
+    """
     return quality.summary_statistics(_daily(spark, tables_dir), exact=False, accuracy=accuracy)
 
 
 def per_subject_summary_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and interpolated quartiles of each daily metric
+    within each subject.
+    """
     return quality.per_subject_summary_statistics(_daily(spark, tables_dir))
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlations between the four daily metrics over all subject-days, every ordered
+    pair.
+    """
     return quality.correlation_matrix(_daily(spark, tables_dir))
 
 
 def per_subject_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlations between the four daily metrics within each subject."""
     return quality.per_subject_correlation(_daily(spark, tables_dir))
 
 
 def plausibility_checks(spark: SparkSession, tables_dir: str, bounds=PLAUSIBLE_BOUNDS) -> DataFrame:
+    """Daily values beyond plausible bounds, counted per check; nothing is removed."""
     return quality.plausibility_checks(spark, _daily(spark, tables_dir), bounds)
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of the daily table and each column's position, name and Spark type."""
     return quality.table_profile(spark, _daily(spark, tables_dir).select(*DAILY_COLUMNS))
 
 
 def subject_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One data-quality line per enrolled subject: volume, coverage, gaps, join yield, implausible
+    days.
+    """
     records = _records(spark, tables_dir)
     daily = daily_ops.daily_metrics(records)
     manual = _manual(spark, tables_dir)
@@ -330,18 +383,24 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def min_rows_guard(spark: SparkSession, tables_dir: str, min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
+    """Per enrolled subject: scored rows and whether they reach the minimum for training."""
     return training.subject_row_counts(tables.subjects(spark, tables_dir), _scored(spark, tables_dir), min_rows)
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each eligible subject's scored rows with their position and train/test split (first 80%
+    train).
+    """
     return _split(spark, tables_dir).select(*KEY_COLUMNS, "position", "split")
 
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per split and risk level, all six combinations, with each split's size."""
     return training.label_distribution(spark, _split(spark, tables_dir))
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six model features as doubles, with split and target, for every split row."""
     return training.feature_matrix(_split(spark, tables_dir))
 
 
@@ -355,10 +414,14 @@ def _fill_values(spark: SparkSession, matrix: DataFrame, exact: bool) -> DataFra
 
 
 def median_imputer_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median of each model feature over training rows only, the fill values."""
     return _fill_values(spark, training.feature_matrix(_split(spark, tables_dir)), exact=True)
 
 
 def approx_median_imputer_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training medians of the model features with bounded rank error, for very large training
+    sets.
+    """
     return _fill_values(spark, training.feature_matrix(_split(spark, tables_dir)), exact=False)
 
 
@@ -374,6 +437,7 @@ def median_imputer_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per risk level present in training: its rows and the balancing weight ``n / (k * rows)``."""
     return training.balanced_class_weights(_split(spark, tables_dir).where(F.col("split") == "train"))
 
 
@@ -385,11 +449,15 @@ def _fitted(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str
 
 
 def logistic_regression_fit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the weighted L2 logistic regression on filled training rows; one row per level and term.
+    """
     _, _, _, fitted, levels = _fitted(spark, tables_dir, out_dir, "logistic_regression")
     return model.coefficients(spark, fitted, levels)
 
 
 def predict_risk_level(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predicted risk level of each test row from the fitted model, next to the rule-derived level.
+    """
     _, matrix, _, fitted, _ = _fitted(spark, tables_dir, out_dir, "predict")
     return model.predict(fitted, matrix.where(F.col("split") == "test"), [*KEY_COLUMNS, "risk_level"])
 
@@ -456,7 +524,9 @@ def export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_daily_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily metrics from each subject's latest well-formed export; statuses and the table are written."""
+    """Daily metrics from each subject's latest well-formed export; statuses and the table are
+    written.
+    """
     out = _out(spark, out_dir, "export_daily")
     docs = tables.export_documents(spark, tables_dir)
     status = chain.write_table(exports.ingest_status(docs), os.path.join(out, "status"))

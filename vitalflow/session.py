@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     # Export bodies are large single values: cap Arrow batches sent to Python
     # workers by size, not only by row count.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # Checkpoints taken inside long-running streams are removed once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

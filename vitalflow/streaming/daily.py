@@ -70,5 +70,6 @@ def start_record_type_counts(records: DataFrame, table_path: str, checkpoint: st
 
 
 def current_table(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The latest committed version of a stream's table, or an empty table."""
     df = VersionedTable(spark, table_path).read()
     return df if df is not None else spark.createDataFrame([], schema)

@@ -51,6 +51,7 @@ class ExportStore:
 
 def start_export_ingest(documents: DataFrame, store_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
+    """Start the query that validates uploads as they arrive and maintains the daily table."""
     store = ExportStore(documents.sparkSession, store_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -66,4 +67,5 @@ def start_export_ingest(documents: DataFrame, store_path: str, checkpoint: str,
 
 
 def current_daily(spark: SparkSession, store_path: str) -> DataFrame | None:
+    """The latest committed daily table built from uploads, or None before the first batch."""
     return VersionedTable(spark, os.path.join(store_path, "daily")).read()

@@ -64,6 +64,7 @@ def tagged_union(records: DataFrame, manual: DataFrame) -> DataFrame:
 
 def start_scored_days(records: DataFrame, manual: DataFrame, store_path: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
+    """Start the query that keeps risk scores current from record and self-report streams."""
     spark = records.sparkSession
     store = ScoredStore(spark, store_path)
 
@@ -85,4 +86,5 @@ def start_scored_days(records: DataFrame, manual: DataFrame, store_path: str, ch
 
 
 def current_scores(spark: SparkSession, store_path: str) -> DataFrame:
+    """The latest committed scores."""
     return VersionedTable(spark, os.path.join(store_path, "scored")).read()
