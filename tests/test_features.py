@@ -92,3 +92,10 @@ def test_missing_days_by_hand(spark):
     single = daily.where("date = '2030-01-01'")
     assert quality.missing_days(single).count() == 0
     assert quality.date_spine(single).count() == 1
+
+
+def test_load_ratio_by_hand(spark):
+    out = scoring.training_load_ratio(features.add_all_features(joined(spark))).toPandas().set_index("entry_id")
+    assert pd.isna(out.loc[701, "load_ratio"])
+    assert out.loc[702, "load_ratio"] == pytest.approx((60 / 3) / (60 / 7))
+    assert out.loc[713, "load_ratio"] == pytest.approx((120 / 3) / (241 / 7))

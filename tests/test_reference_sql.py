@@ -42,6 +42,7 @@ KEYS = {
     "population_daily_risk": ["date"],
     "high_risk_alerts": ["entry_id"],
     "weekly_risk_summary": ["subject_id", "week_start"],
+    "training_load_ratio": ["entry_id"],
     "min_rows_guard": ["subject_id"],
     "chronological_split": ["entry_id"],
     "label_distribution": ["split", "risk_level"],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.constants import RISK_LEVELS
+from vitalflow.constants import ACUTE_LOAD_ROWS, CHRONIC_LOAD_ROWS, RISK_LEVELS
 from vitalflow.functions.risk import risk_level, risk_score
 
 
@@ -71,6 +71,20 @@ def weekly_risk_summary(scored: DataFrame) -> DataFrame:
     )
 
 
+def training_load_ratio(combined: DataFrame) -> DataFrame:
+    """Acute-to-chronic load ratio per combined row: the 3-row load per row over the 7-row load per row.
+
+    Both loads are per-row averages of the rolling sums, so a steady load gives
+    1.0; the ratio is null when the chronic load is null or zero.
+    """
+    acute = F.col("workout_load_3d_sum") / F.lit(float(ACUTE_LOAD_ROWS))
+    chronic = F.col("workout_load_7d_sum") / F.lit(float(CHRONIC_LOAD_ROWS))
+    return combined.select(
+        "subject_id", "date", "entry_id", "workout_load_3d_sum", "workout_load_7d_sum",
+        F.when(chronic != 0, acute / chronic).alias("load_ratio"),
+    )
+
+
 def high_risk_alerts(scored: DataFrame) -> DataFrame:
     """Rows scored high, with the values each rule looked at."""
     return scored.where(F.col("risk_level") == "high").select(

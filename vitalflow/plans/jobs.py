@@ -288,6 +288,11 @@ def weekly_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.weekly_risk_summary(_scored(spark, tables_dir))
 
 
+def training_load_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acute-to-chronic training load ratio of every combined row (null without a chronic load)."""
+    return scoring.training_load_ratio(_combined(spark, tables_dir))
+
+
 def high_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject-days scored high, with the values each rule looked at."""
     return scoring.high_risk_alerts(_scored(spark, tables_dir))

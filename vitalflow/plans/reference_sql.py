@@ -85,6 +85,12 @@ SELECT subject_id, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*
   count(*) FILTER (WHERE risk_level = 'high') AS high
 FROM scored GROUP BY ALL"""
 
+TRAINING_LOAD_RATIO_SQL = BASE + """
+SELECT subject_id, date, entry_id, workout_load_3d_sum, workout_load_7d_sum,
+  CASE WHEN workout_load_7d_sum / 7.0 <> 0 THEN (workout_load_3d_sum / 3.0) / (workout_load_7d_sum / 7.0) END
+    AS load_ratio
+FROM combined"""
+
 HIGH_RISK_ALERTS_SQL = BASE + """
 SELECT subject_id, date, entry_id, risk_score, sleep_hours, fatigue, soreness,
   resting_hr_diff_from_7d_mean, hrv_diff_from_7d_mean, workout_load_3d_sum
@@ -308,6 +314,7 @@ REFERENCE_SQL = {
     "population_daily_risk": POPULATION_DAILY_RISK_SQL,
     "high_risk_alerts": HIGH_RISK_ALERTS_SQL,
     "weekly_risk_summary": WEEKLY_RISK_SUMMARY_SQL,
+    "training_load_ratio": TRAINING_LOAD_RATIO_SQL,
     "min_rows_guard": MIN_ROWS_GUARD_SQL,
     "chronological_split": CHRONOLOGICAL_SPLIT_SQL,
     "label_distribution": LABEL_DISTRIBUTION_SQL,
