@@ -25,6 +25,7 @@ KEYS = {
     "preview_records": ["subject_id", "rank"],
     "sleep_stage_breakdown": ["subject_id", "date"],
     "manual_inputs_scan": ["entry_id"],
+    "required_columns_check": ["missing_column"],
     "merge_manual_inputs": ["entry_id"],
     "merge_coverage": ["subject_id"],
     "manual_day_duplicates": ["subject_id", "date"],

@@ -40,6 +40,7 @@ from vitalflow.operators.records import (
     TYPED_RECORDS_SQL,
 )
 from vitalflow.operators.scoring import SCORED_CTE
+from vitalflow.sources.manual import REQUIRED_COLUMNS_CHECK_SQL
 
 
 def _with(*ctes: str) -> str:
@@ -298,6 +299,7 @@ REFERENCE_SQL = {
     "top_record_types": TOP_RECORD_TYPES_SQL,
     "preview_records": PREVIEW_RECORDS_SQL,
     "manual_inputs_scan": MANUAL_INPUTS_SCAN_SQL,
+    "required_columns_check": REQUIRED_COLUMNS_CHECK_SQL,
     "merge_manual_inputs": MERGE_MANUAL_INPUTS_SQL,
     "merge_coverage": MERGE_COVERAGE_SQL,
     "manual_day_duplicates": MANUAL_DAY_DUPLICATES_SQL,

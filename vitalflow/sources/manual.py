@@ -93,3 +93,12 @@ def read_manual_inputs(spark: SparkSession, path: str, fmt: str = "parquet") ->
         raw = spark.read.format(fmt).load(path)
     return typed_manual_inputs(raw)
 
+
+
+# Reference SQL (DuckDB): required columns absent from the ``manual_inputs`` view.
+REQUIRED_COLUMNS_CHECK_SQL = (
+    "SELECT c AS missing_column FROM (VALUES "
+    + ", ".join(f"('{c}')" for c in MANUAL_REQUIRED)
+    + ") t(c) WHERE c NOT IN (SELECT column_name FROM information_schema.columns "
+    "WHERE table_name = 'manual_inputs')"
+)
