@@ -7,7 +7,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from vitalflow.operators import features, quality, scoring
+from vitalflow.operators import features, quality, rolling, scoring
 
 from .compare import assert_same_rows
 
@@ -99,3 +99,10 @@ def test_load_ratio_by_hand(spark):
     assert pd.isna(out.loc[701, "load_ratio"])
     assert out.loc[702, "load_ratio"] == pytest.approx((60 / 3) / (60 / 7))
     assert out.loc[713, "load_ratio"] == pytest.approx((120 / 3) / (241 / 7))
+
+
+@pytest.mark.parametrize("metric", ["resting_hr", "hrv"])
+def test_features_by_hand_on_the_blocked_path(spark, metric, monkeypatch):
+    monkeypatch.setattr(rolling, "IN_TASK_ROWS", 0)
+    out = features.add_all_features(joined(spark, metric))
+    assert_same_rows(out, expected(metric), key=["entry_id"])

@@ -44,7 +44,7 @@ def columns(w):
 def test_blocked_window_equals_one_window_per_subject(spark, block_days):
     df = history(spark)
     plain = df.withColumns(columns(Window.partitionBy("subject_id").orderBy(*ORDER))).toPandas()
-    blocked = rolling.blocked_window(df, ORDER, 6, columns, block_days=block_days)
+    blocked = rolling.blocked_window(df, ORDER, 6, columns, block_days=block_days, in_task_rows=0)
     assert blocked.columns == list(plain.columns)
     assert_same_rows(blocked, plain, key=["entry_id"], tol=1e-12)
 
@@ -55,10 +55,16 @@ def test_positions_equal_row_numbers(spark, block_days):
     w = Window.partitionBy("subject_id").orderBy(*ORDER)
     plain = df.withColumns({"position": F.row_number().over(w),
                             "n_rows": F.count(F.lit(1)).over(Window.partitionBy("subject_id"))}).toPandas()
-    got = rolling.with_positions(df, ORDER, block_days=block_days)
+    got = rolling.with_positions(df, ORDER, block_days=block_days, in_task_rows=0)
     assert_same_rows(got, plain, columns=list(plain.columns), key=["entry_id"])
 
 
+def test_small_subjects_take_one_window_each(spark):
+    df = history(spark)
+    plain = df.withColumns(columns(Window.partitionBy("subject_id").orderBy(*ORDER))).toPandas()
+    assert_same_rows(rolling.blocked_window(df, ORDER, 6, columns), plain, key=["entry_id"], tol=1e-12)
+
+
 def test_empty_input(spark):
     df = spark.createDataFrame([], "subject_id bigint, date date, entry_id bigint, v double")
     assert rolling.blocked_window(df, ORDER, 6, columns).count() == 0

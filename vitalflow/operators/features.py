@@ -6,9 +6,10 @@ its own baseline. Rows are ordered by ``date`` and then ``entry_id``, which
 makes the order total when a day was reported twice.
 
 All features of one call share one window specification, so Spark sorts once
-and evaluates every frame in the same pass. The window is evaluated per
-subject and four-week block with a halo of the preceding rows
-(``rolling.blocked_window``), so no task holds a whole subject's history.
+and evaluates every frame in the same pass. ``rolling.blocked_window`` runs it
+per subject when every subject is small enough for one task, and otherwise per
+subject and four-week block with a halo of the preceding rows, so no task holds
+an unbounded subject history.
 """
 
 from __future__ import annotations

@@ -19,6 +19,10 @@ block.
 
 Blocks are cut by the ``date`` column, so every order given here must start
 with ``date``; later keys order the rows of one day.
+
+When the largest subject holds at most ``IN_TASK_ROWS`` rows (counted on the
+checkpointed input), one window per subject is bounded by that count and is
+used instead; the blocked path is for subjects beyond it.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ from pyspark.sql import functions as F
 from vitalflow.session import checkpointed
 
 BLOCK_DAYS = 28
+# Most rows of one subject that a single window task may hold.
+IN_TASK_ROWS = 250_000
 _BLOCK = "_block"
 _HALO = "_halo"
 
@@ -39,13 +45,22 @@ def _with_block(df: DataFrame, block_days: int) -> DataFrame:
     return df.withColumn(_BLOCK, F.floor(F.unix_date("date") / F.lit(block_days)).cast("int"))
 
 
+def _limit(in_task_rows: int | None) -> int:
+    return IN_TASK_ROWS if in_task_rows is None else in_task_rows
+
+
+def _largest_subject(rows: DataFrame) -> int:
+    counts = rows.groupBy("subject_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.max("n")).first()[0] or 0
+
+
 def with_halo(df: DataFrame, order: list[str], halo: int, block_days: int = BLOCK_DAYS) -> DataFrame:
     """``df`` with a block column, plus halo copies of preceding rows (``_halo`` true).
 
-    The rows are read twice (for the block tails and for the window), so they
-    are checkpointed once rather than computed twice.
+    ``df`` is read twice (for the block tails and for the window); callers pass
+    a checkpointed input.
     """
-    rows = checkpointed(_with_block(df, block_days).withColumn(_HALO, F.lit(False)))
+    rows = _with_block(df, block_days).withColumn(_HALO, F.lit(False))
     desc_in_block = Window.partitionBy("subject_id", _BLOCK).orderBy(*[F.desc(c) for c in order])
     tails = rows.withColumn("_from_end", F.row_number().over(desc_in_block)) \
         .where(F.col("_from_end") <= halo).drop("_from_end")
@@ -68,22 +83,36 @@ def with_halo(df: DataFrame, order: list[str], halo: int, block_days: int = BLOC
 
 def blocked_window(df: DataFrame, order: list[str], halo: int,
                    columns: Callable[[WindowSpec], dict[str, Column]],
-                   block_days: int = BLOCK_DAYS) -> DataFrame:
+                   block_days: int = BLOCK_DAYS, in_task_rows: int | None = None) -> DataFrame:
     """``df`` plus the columns built by ``columns(window)``, where ``window`` orders one
-    subject's rows by ``order``; frames may reach at most ``halo`` rows back."""
+    subject's rows by ``order``; frames may reach at most ``halo`` rows back.
+
+    The input is checkpointed once: it is read by the size check and twice by
+    the blocked path.
+    """
+    rows = checkpointed(df)
+    if _largest_subject(rows) <= _limit(in_task_rows):
+        return rows.withColumns(columns(Window.partitionBy("subject_id").orderBy(*order)))
     w = Window.partitionBy("subject_id", _BLOCK).orderBy(*order)
-    out = with_halo(df, order, halo, block_days).withColumns(columns(w))
+    out = with_halo(rows, order, halo, block_days).withColumns(columns(w))
     return out.where(~F.col(_HALO)).drop(_BLOCK, _HALO)
 
 
 def with_positions(df: DataFrame, order: list[str], position: str = "position",
-                   total: str = "n_rows", block_days: int = BLOCK_DAYS) -> DataFrame:
+                   total: str = "n_rows", block_days: int = BLOCK_DAYS,
+                   in_task_rows: int | None = None) -> DataFrame:
     """``df`` plus each row's 1-based place in its subject's order and the subject's row count.
 
-    The rows are read twice (for the block counts and for the numbering), so
-    they are checkpointed once rather than computed twice.
+    The input is checkpointed once: it is read by the size check, and by the
+    block counts and the numbering of the blocked path.
     """
-    rows = checkpointed(_with_block(df, block_days))
+    stored = checkpointed(df)
+    if _largest_subject(stored) <= _limit(in_task_rows):
+        return stored.withColumns({
+            position: F.row_number().over(Window.partitionBy("subject_id").orderBy(*order)),
+            total: F.count(F.lit(1)).over(Window.partitionBy("subject_id")),
+        })
+    rows = _with_block(stored, block_days)
     per_block = rows.groupBy("subject_id", _BLOCK).agg(F.count(F.lit(1)).alias("_in_block"))
     blocks = Window.partitionBy("subject_id").orderBy(_BLOCK)
     per_block = per_block.withColumns({

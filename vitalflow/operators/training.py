@@ -45,8 +45,9 @@ def chronological_split(scored: DataFrame, share: float = TRAIN_SHARE,
                         min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
     """Rows of eligible subjects with their 1-based ``position`` and ``split`` (train or test).
 
-    Positions come from per-block counts and a row number within each block
-    (``rolling.with_positions``), so no task holds a whole subject.
+    Positions come from ``rolling.with_positions``: a row number per subject
+    when subjects are small, else per-block counts plus a row number within
+    each block, so no task holds an unbounded subject.
     """
     with_pos = rolling.with_positions(scored, ["date", "entry_id"])
     train_rows = F.floor(F.col("n_rows") * F.lit(share))
