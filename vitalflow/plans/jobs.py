@@ -373,7 +373,8 @@ def subject_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     days.
     """
     records = _records(spark, tables_dir)
-    daily = daily_ops.daily_metrics(records)
+    # Three profiles read the daily table; compute it once.
+    daily = checkpointed(daily_ops.daily_metrics(records))
     manual = _manual(spark, tables_dir)
     coverage = merge.merge_coverage(daily, manual)
     gaps = quality.missing_days(daily)
