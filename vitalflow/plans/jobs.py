@@ -307,7 +307,7 @@ def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject with two or more daily rows: days without data, and the first ten of them."""
-    return quality.missing_days(_daily(spark, tables_dir))
+    return quality.missing_days(checkpointed(_daily(spark, tables_dir)))
 
 
 def metric_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,7 +322,9 @@ def preview_daily_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per column of the daily table and of the combined table."""
-    return quality.null_counts({"daily": _daily(spark, tables_dir), "combined": _combined(spark, tables_dir)})
+    daily = checkpointed(_daily(spark, tables_dir))
+    combined = chain.combined_dataset(daily, _manual(spark, tables_dir))
+    return quality.null_counts({"daily": daily, "combined": combined})
 
 
 def summary_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
