@@ -8,8 +8,8 @@ Jaccard similarity reaches the threshold; linked texts form groups.
 2. Texts with equal sets are represented by the smallest id.
 3. A set's prefix is its rarest shingles, just enough that two similar sets share
    one. Prefixes are grouped by shingle.
-4. In each such group every text is compared with the group's first text and with
-   its neighbour in size. This joins up large groups of near copies with a number
+4. In each such group every text is compared with the first text of its size class
+   and with its neighbour. This joins up large groups of near copies with a number
    of comparisons that grows with their members, not with their pairs.
 5. Texts that share a prefix shingle but are not yet in one group are compared pair
    by pair, so no link between different groups is missed.
@@ -22,6 +22,7 @@ sizes add up to a lower bound of what the sets don't share).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,13 +31,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.llm.components import connected_components
-from vitalflow.llm.storage import likely_member, stored
+from vitalflow.llm.storage import likely_member, stored, summed_vectors
 from vitalflow.llm.text_hash import hashed_rows, sequence_hashes, shingle_sets
 
 # Shingle frequencies are counted in 2**FREQUENCY_BITS cells, whatever the number of shingles.
-FREQUENCY_BITS = 18
+FREQUENCY_BITS = 21
 # Cells of the suffix filter.
-CELLS = 32
+CELLS = 128
+# Texts of a shingle stand by size class, and within it in one of ORDERS random orders,
+# chosen by the shingle; the classes' bounds shift with the order. So a member of a large
+# group meets a few different members of about its size, not the same one again.
+SIZE_STEP = 1.15
+ORDERS = 32
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -55,8 +61,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = sets.select("doc_id", "n", "set_key").join(equal, "set_key", "left")
     postings = (sets.where("n > 0").join(equal, "set_key").where("doc_id = first_id")
                 .select("doc_id", "n", F.posexplode("prefix").alias("pos", "gram")))
+    order = F.col("gram").bitwiseAND(ORDERS - 1)
     shared = stored(postings.select("gram", "doc_id", "n", "pos").repartition("gram")
-                    .sortWithinPartitions("gram", "n", "doc_id")
+                    .withColumn("size_class", F.floor(F.log("n") / math.log(SIZE_STEP) + order / ORDERS))
+                    .sortWithinPartitions("gram", "size_class", F.xxhash64("doc_id", order))
                     .mapInArrow(_partners, "gram long, doc_id long, n int, pos int, first_id long, first_n int, "
                                            "first_pos int, prev_id long, prev_n int, prev_pos int, opens boolean"),
                     "shared-grams")
@@ -78,28 +86,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _rarity(docs: DataFrame, words: int) -> np.ndarray:
-    """The leading byte of the sort key by frequency cell: a quarter power of two each, rare first."""
+    """How frequent the shingles of each frequency cell are, in quarter powers of two."""
+    width = 1 << 13
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         total = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
         for batch in batches:
             for _, hashes, _ in hashed_rows(batch.column(0)):
                 cells = sequence_hashes(hashes, words) >> np.uint64(64 - FREQUENCY_BITS)
-                total += np.bincount(cells.astype(np.int64), minlength=len(total))
-        cell = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cell.astype(np.int32), "uses": total[cell]})
+                np.add.at(total, cells.astype(np.int64), 1)
+        yield from enumerate(np.minimum(total, 65535).reshape(-1, width))
 
-    counts = (docs.select("text").mapInArrow(count, "cell int, uses long")
-              .groupBy("cell").agg(F.sum("uses").alias("uses")).toPandas())
-    uses = np.ones(1 << FREQUENCY_BITS)
-    uses[counts["cell"].to_numpy(dtype=np.int64)] = counts["uses"].to_numpy(dtype=float)
-    return np.minimum(4 * np.log2(uses), 255).astype(np.uint64) << np.uint64(56)
+    uses = np.ones((1 << FREQUENCY_BITS) // width * width).reshape(-1, width)
+    for block, total in summed_vectors(docs.select("text"), count, "uint16"):
+        uses[block] = np.maximum(total, 1)
+    return np.minimum(4 * np.log2(uses.reshape(-1)), 255).astype(np.uint8)
 
 
 def _keys(texts: pa.Array, words: int, rarity: np.ndarray) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted keys, rare ones first."""
     for grams in shingle_sets(texts, words):
-        yield np.sort(rarity[(grams >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)] | (grams >> np.uint64(8)))
+        level = rarity[(grams >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)].astype(np.uint64)
+        yield np.sort(level << np.uint64(56) | grams >> np.uint64(8))
 
 
 def _prefixes(docs: DataFrame, rarity: np.ndarray, words: int, percent: int) -> DataFrame:
@@ -116,7 +124,7 @@ def _prefixes(docs: DataFrame, rarity: np.ndarray, words: int, percent: int) ->
                                          dtype=np.uint64).tobytes())
                 prefixes.append(keys[:n - (percent * n + 99) // 100 + 1].view(np.int64))
                 cells.append(np.bincount((keys & np.uint64(CELLS - 1)).astype(np.int64),
-                                         minlength=CELLS).astype(np.int32))
+                                         minlength=CELLS).clip(0, 32767).astype(np.int16))
             ends = np.cumsum([0, *map(len, prefixes)])
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n": pa.array(sizes, pa.int32()), "set_key": pa.array(set_keys, pa.binary()),
@@ -124,27 +132,26 @@ def _prefixes(docs: DataFrame, rarity: np.ndarray, words: int, percent: int) ->
                     np.concatenate([np.zeros(0, np.int64), *prefixes]), pa.int64())),
                 "cells": pa.ListArray.from_arrays(
                     pa.array(np.arange(len(sizes) + 1) * CELLS, pa.int32()),
-                    pa.array(np.concatenate([np.zeros(0, np.int32), *cells]), pa.int32())),
+                    pa.array(np.concatenate([np.zeros(0, np.int16), *cells]), pa.int16())),
             })
 
-    return docs.mapInArrow(build, "doc_id long, n int, set_key binary, prefix array<long>, cells array<int>")
+    return docs.mapInArrow(build, "doc_id long, n int, set_key binary, prefix array<long>, cells array<smallint>")
 
 
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From prefix rows sorted by shingle and size, every row that has a row of its shingle before it.
+    """From prefix rows sorted by shingle and size class, every row that has a row of its shingle before it.
 
     It gets that row, and the first one of its shingle and size class. ``opens`` marks rows
     whose predecessor is their shingle's first. Only one row is kept between batches.
     """
     held = None  # the last row, its size class's first row, and whether it opened its shingle
     for batch in batches:
-        rows = np.stack([batch.column(k).to_numpy().astype(np.int64) for k in range(4)])
+        rows = np.stack([batch.column(k).to_numpy().astype(np.int64) for k in range(5)])
         if held is not None:
             rows = np.concatenate([held[0], rows], axis=1)
-        size_class = np.log(rows[2]) // np.log(1.15)
         new_gram = np.concatenate([[held is None or held[2]], rows[0, 1:] != rows[0, :-1]])
         new_class = new_gram.copy()
-        new_class[1:] |= size_class[1:] != size_class[:-1]
+        new_class[1:] |= rows[4, 1:] != rows[4, :-1]
         firsts = rows[:, np.maximum.accumulate(np.where(new_class, np.arange(rows.shape[1]), 0))]
         if held is not None:
             firsts[:, :int(np.argmax(np.append(new_class[1:], True))) + 1] = held[1]
@@ -204,7 +211,7 @@ def _across(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """``pairs(a, b)`` with ``linked``: whether the whole sets are similar enough."""
     cells = sets.select(F.col("doc_id"), "n", "cells")
-    apart = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    apart = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda s, x: s + x)
     pairs = stored(
         pairs.join(cells.toDF("a", "n_a", "cells_a"), "a").join(cells.toDF("b", "n_b", "cells_b"), "b")
         .select("a", "b", (F.col("n_a") + F.col("n_b") - apart

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +47,29 @@ def likely_member(ids: DataFrame, column: str, bits: int = 26):
         return found(F.shiftrightunsigned(F.xxhash64(value), 64 - bits))
 
     return test
+
+
+def summed_vectors(df: DataFrame, parts: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]],
+                   kind: str) -> Iterator[tuple[int, np.ndarray]]:
+    """Numbered vectors that ``parts`` makes from each partition of ``df``, summed over all partitions.
+
+    Only sums reach the driver, a row per number. ``kind`` is the numpy type they travel as.
+    """
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, vector in parts(batches):
+            yield pa.record_batch({"key": pa.array([key], pa.int32()),
+                                   "vector": pa.array([vector.astype(kind).tobytes()], pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {}
+        for batch in batches:
+            for key, vector in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[key] = total.get(key, 0.0) + np.frombuffer(vector.as_buffer(), kind).astype(float)
+        for key, vector in total.items():
+            yield pa.record_batch({"key": pa.array([key], pa.int32()),
+                                   "vector": pa.array([vector.tobytes()], pa.binary())})
+
+    schema = "key int, vector binary"
+    rows = df.mapInArrow(make, schema).repartition("key").mapInArrow(add, schema).toPandas()
+    return ((key, np.frombuffer(vector)) for key, vector in zip(rows["key"], rows["vector"]))
