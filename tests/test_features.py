@@ -7,7 +7,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from vitalflow.operators import features, quality, rolling, scoring
+from vitalflow.operators import features, quality, scoring
 
 from .compare import assert_same_rows
 
@@ -97,12 +97,11 @@ def test_missing_days_by_hand(spark):
 def test_load_ratio_by_hand(spark):
     out = scoring.training_load_ratio(features.add_all_features(joined(spark))).toPandas().set_index("entry_id")
     assert pd.isna(out.loc[701, "load_ratio"])
-    assert out.loc[702, "load_ratio"] == pytest.approx((60 / 3) / (60 / 7))
+    assert out.loc[702, "load_ratio"] == pytest.approx((60 / 2) / (60 / 2))
     assert out.loc[713, "load_ratio"] == pytest.approx((120 / 3) / (241 / 7))
 
 
-@pytest.mark.parametrize("metric", ["resting_hr", "hrv"])
-def test_features_by_hand_on_the_blocked_path(spark, metric, monkeypatch):
-    monkeypatch.setattr(rolling, "IN_TASK_ROWS", 0)
-    out = features.add_all_features(joined(spark, metric))
-    assert_same_rows(out, expected(metric), key=["entry_id"])
+def test_steady_load_has_ratio_one_from_the_first_row(spark):
+    rows = [(1, dt.date(2030, 1, day), 50.0, 40.0, 8.0, 60.0, day, 3, 2) for day in range(1, 10)]
+    out = scoring.training_load_ratio(features.add_all_features(spark.createDataFrame(rows, SCHEMA)))
+    assert [r["load_ratio"] for r in out.orderBy("date").collect()] == [1.0] * 9

@@ -88,12 +88,3 @@ def test_small_scale(spark, name):
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_odd_rows(spark, name):
     check(spark, name, "odd")
-
-
-@pytest.mark.parametrize("name", ["combined_dataset", "chronological_split", "classification_report",
-                                  "preview_daily_rows", "missing_days"])
-def test_blocked_windows_at_small_scale(spark, name, monkeypatch):
-    from vitalflow.operators import rolling
-
-    monkeypatch.setattr(rolling, "IN_TASK_ROWS", 0)
-    check(spark, name, "sf0.001")

@@ -1,71 +1,23 @@
-"""Blocked windows with halos give exactly what one window per subject gives."""
+"""Places of rows in a subject's history."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pytest
-from pyspark.sql import Window
-from pyspark.sql import functions as F
-
 from vitalflow.operators import rolling
 
-from .compare import assert_same_rows
-
-ORDER = ["date", "entry_id"]
-
-
-def history(spark, seed: int = 3):
-    """Invented day-level rows: gaps of up to 90 days, repeated days, nulls, one busy subject."""
-    rng = np.random.default_rng(seed)
-    rows, entry = [], 0
-    for subject, n in [(1, 400), (2, 25), (3, 1), (4, 7)]:
-        day = dt.date(2030, 1, 1)
-        for _ in range(n):
-            day += dt.timedelta(days=int(rng.choice([0, 1, 1, 2, 5, 30, 90])))
-            entry += 1
-            value = None if rng.random() < 0.2 else float(rng.integers(0, 100))
-            rows.append((subject, day, entry, value))
-    return spark.createDataFrame(rows, "subject_id bigint, date date, entry_id bigint, v double")
-
-
-def columns(w):
-    f7 = w.rowsBetween(-6, 0)
-    return {
-        "mean7": F.when(F.count("v").over(f7) >= 3, F.avg("v").over(f7)),
-        "sum3": F.sum("v").over(w.rowsBetween(-2, 0)),
-        "prev": F.lag("v").over(w),
-        "first_in_frame": F.first("entry_id").over(f7),
-    }
-
-
-@pytest.mark.parametrize("block_days", [1, 3, 28])
-def test_blocked_window_equals_one_window_per_subject(spark, block_days):
-    df = history(spark)
-    plain = df.withColumns(columns(Window.partitionBy("subject_id").orderBy(*ORDER))).toPandas()
-    blocked = rolling.blocked_window(df, ORDER, 6, columns, block_days=block_days, in_task_rows=0)
-    assert blocked.columns == list(plain.columns)
-    assert_same_rows(blocked, plain, key=["entry_id"], tol=1e-12)
-
-
-@pytest.mark.parametrize("block_days", [1, 28])
-def test_positions_equal_row_numbers(spark, block_days):
-    df = history(spark)
-    w = Window.partitionBy("subject_id").orderBy(*ORDER)
-    plain = df.withColumns({"position": F.row_number().over(w),
-                            "n_rows": F.count(F.lit(1)).over(Window.partitionBy("subject_id"))}).toPandas()
-    got = rolling.with_positions(df, ORDER, block_days=block_days, in_task_rows=0)
-    assert_same_rows(got, plain, columns=list(plain.columns), key=["entry_id"])
+SCHEMA = "subject_id bigint, date date, entry_id bigint"
 
 
-def test_small_subjects_take_one_window_each(spark):
-    df = history(spark)
-    plain = df.withColumns(columns(Window.partitionBy("subject_id").orderBy(*ORDER))).toPandas()
-    assert_same_rows(rolling.blocked_window(df, ORDER, 6, columns), plain, key=["entry_id"], tol=1e-12)
+def test_positions_and_first_rows_by_hand(spark):
+    day = dt.date(2030, 1, 1)
+    df = spark.createDataFrame([(1, day, 5), (1, day, 4), (1, day + dt.timedelta(9), 3), (2, day, 9)], SCHEMA)
+    placed = {r["entry_id"]: (r["position"], r["n_rows"]) for r in
+              rolling.with_positions(df, ["date", "entry_id"]).collect()}
+    assert placed == {4: (1, 3), 5: (2, 3), 3: (3, 3), 9: (1, 1)}
+    first = rolling.first_rows(df, ["date", "entry_id"], 2).collect()
+    assert {(r["entry_id"], r["rank"]) for r in first} == {(4, 1), (5, 2), (9, 1)}
 
 
 def test_empty_input(spark):
-    df = spark.createDataFrame([], "subject_id bigint, date date, entry_id bigint, v double")
-    assert rolling.blocked_window(df, ORDER, 6, columns).count() == 0
-    assert rolling.with_positions(df, ORDER).count() == 0
+    assert rolling.with_positions(spark.createDataFrame([], SCHEMA), ["date"]).count() == 0

@@ -56,12 +56,11 @@ def test_exact_quantiles_against_numpy(spark):
     pdf = pd.DataFrame({"g": groups, "v": values})
     df = spark.createDataFrame(pdf)
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    for limit in (0, stats.IN_TASK_LIMIT):
-        got = stats.exact_quantiles(df, ["g"], "v", probs, accuracy=100, in_task_limit=limit).toPandas()
-        assert len(got) == 2 * len(probs)
-        for (g, p), q in zip(zip(got["g"], got["p"]), got["q"]):
-            want = np.percentile(pdf[pdf.g == g]["v"], p * 100)
-            assert q == pytest.approx(want, abs=1e-9), (g, p, limit)
+    got = stats.exact_quantiles(df, ["g"], "v", probs, accuracy=100).toPandas()
+    assert len(got) == 2 * len(probs)
+    for (g, p), q in zip(zip(got["g"], got["p"]), got["q"]):
+        want = np.percentile(pdf[pdf.g == g]["v"], p * 100)
+        assert q == pytest.approx(want, abs=1e-9), (g, p)
 
 
 def test_weights(spark):

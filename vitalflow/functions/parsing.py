@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 
 # A record timestamp must be exactly "yyyy-MM-dd HH:mm:ss" plus a four-digit offset.
-TIMESTAMP_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}$"
+TIMESTAMP_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}\z"
 # A number is an optionally signed decimal, with an optional exponent; commas,
 # NaN, Infinity and other text are not numbers.
-DECIMAL_REGEX = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_REGEX = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # A self-reported day is exactly "yyyy-MM-dd" once surrounding spaces are trimmed.
-DATE_REGEX = r"^\d{4}-\d{2}-\d{2}$"
+DATE_REGEX = r"^\d{4}-\d{2}-\d{2}\z"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 

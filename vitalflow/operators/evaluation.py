@@ -74,6 +74,5 @@ def previous_level_prediction(split: DataFrame) -> DataFrame:
 
     The first test row takes the last training row's level.
     """
-    with_previous = rolling.blocked_window(
-        split, ["date", "entry_id"], 1, lambda w: {"predicted_level": F.lag("risk_level").over(w)})
-    return with_previous.where(F.col("split") == "test")
+    previous = F.lag("risk_level").over(rolling.subject_window("date", "entry_id"))
+    return split.withColumn("predicted_level", previous).where(F.col("split") == "test")

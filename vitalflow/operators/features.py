@@ -6,10 +6,7 @@ its own baseline. Rows are ordered by ``date`` and then ``entry_id``, which
 makes the order total when a day was reported twice.
 
 All features of one call share one window specification, so Spark sorts once
-and evaluates every frame in the same pass. ``rolling.blocked_window`` runs it
-per subject when every subject is small enough for one task, and otherwise per
-subject and four-week block with a halo of the preceding rows, so no task holds
-an unbounded subject history.
+and evaluates every frame in the same pass.
 """
 
 from __future__ import annotations
@@ -76,36 +73,34 @@ def feature_columns(w: WindowSpec) -> dict[str, Column]:
     return cols
 
 
-def add_rolling(joined: DataFrame, build: Callable[[WindowSpec], dict[str, Column]], reach: int) -> DataFrame:
-    """``joined`` plus the columns of ``build``, whose frames reach ``reach`` rows back at most.
+def add_rolling(joined: DataFrame, build: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
+    """``joined`` plus the columns that ``build`` makes for the window of a subject's rows.
 
     Columns of the same names already present are replaced, not duplicated.
     """
-    names = list(build(Window.partitionBy("subject_id")))
-    base = joined.drop(*[c for c in names if c in joined.columns])
-    return rolling.blocked_window(base, ORDER, reach, build)
+    columns = build(rolling.subject_window(*ORDER))
+    return joined.drop(*columns).withColumns(columns)
 
 
 def resting_hr_baseline(joined: DataFrame) -> DataFrame:
-    return add_rolling(joined, lambda w: baseline_columns(w, "resting_hr"), BASELINE_ROWS - 1)
+    return add_rolling(joined, lambda w: baseline_columns(w, "resting_hr"))
 
 
 def hrv_baseline(joined: DataFrame) -> DataFrame:
-    return add_rolling(joined, lambda w: baseline_columns(w, "hrv"), BASELINE_ROWS - 1)
+    return add_rolling(joined, lambda w: baseline_columns(w, "hrv"))
 
 
 def sleep_rolling_avg(joined: DataFrame, window: int = SLEEP_WINDOW) -> DataFrame:
-    return add_rolling(joined, lambda w: sleep_columns(w, window), window - 1)
+    return add_rolling(joined, lambda w: sleep_columns(w, window))
 
 
 def training_load_sums(joined: DataFrame) -> DataFrame:
-    return add_rolling(joined, load_columns, CHRONIC_LOAD_ROWS - 1)
+    return add_rolling(joined, load_columns)
 
 
 def add_all_features(joined: DataFrame) -> DataFrame:
     """Every input column plus the seven features; existing columns of those names are replaced."""
-    reach = max(BASELINE_ROWS, SLEEP_WINDOW, ACUTE_LOAD_ROWS, CHRONIC_LOAD_ROWS) - 1
-    return add_rolling(joined, feature_columns, reach)
+    return add_rolling(joined, feature_columns)
 
 
 # Reference SQL (DuckDB): the joined rows with the seven features; ``joined`` is

@@ -13,15 +13,28 @@ from pyspark.sql import functions as F
 
 from vitalflow.constants import DAILY_COLUMNS, MANUAL_RATINGS, MANUAL_SCALES
 from vitalflow.operators.daily import DAILY_METRICS_CTE
+from vitalflow.sources.manual import extra_name
+
+# Names that the rolling features take.
+FEATURE_COLUMNS = [
+    "resting_hr_7d_mean", "resting_hr_diff_from_7d_mean", "hrv_7d_mean", "hrv_diff_from_7d_mean", "sleep_3d_avg",
+    "workout_load_3d_sum", "workout_load_7d_sum", "risk_score", "risk_level",
+]
 
 
 def merge_manual_inputs(daily: DataFrame, manual: DataFrame) -> DataFrame:
     """One row per pair of a daily row and a self-report of the same subject and day.
 
     A day reported twice gives two rows; manual values pass unchecked; extra
-    manual columns are kept after the known ones.
+    manual columns are kept after the known ones, those named like a daily metric
+    or a feature with the prefix ``manual_``.
     """
-    manual_cols = [c for c in manual.columns if c not in ("subject_id", "date")]
+    taken, renamed = [*DAILY_COLUMNS, *FEATURE_COLUMNS], []
+    for name in manual.columns:
+        taken.append(name if name in ("subject_id", "date") else extra_name(name, taken))
+        renamed.append(taken[-1])
+    manual = manual.toDF(*renamed)
+    manual_cols = [f"`{c}`" for c in renamed if c not in ("subject_id", "date")]
     joined = daily.select(*DAILY_COLUMNS).join(
         manual.where(F.col("date").isNotNull()), ["subject_id", "date"], "inner"
     )

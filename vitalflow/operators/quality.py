@@ -1,8 +1,6 @@
 """Data-quality profiling of the daily table and the raw inputs.
 
-Calendar spines are generated per subject with ``sequence`` between its first
-and last day, so their size is bounded by each subject's span, and gaps are a
-left anti join of the spine against the daily rows.
+Every count is one aggregate over day-level rows; gaps are counted by arithmetic.
 """
 
 from __future__ import annotations
@@ -23,27 +21,22 @@ def date_spine(daily: DataFrame) -> DataFrame:
 def missing_days(daily: DataFrame, first: int = 10) -> DataFrame:
     """Per subject with two or more daily rows: days without a row, and the earliest ``first`` of them.
 
-    The daily table holds one row per subject and day. One aggregate gives each
-    subject's span and row count; the spine of eligible subjects is anti-joined
-    with the daily keys, whose side keeps the partitioning of the daily
-    aggregate, and the earliest gaps are ranked per subject.
+    The daily table holds one row per subject and day, so the days missing are the span's
+    length less the rows. The earliest ones lie between neighbouring rows: a row's day and
+    place tell how many days were missing before it.
     """
-    days = daily.select("subject_id", "date")
-    span = days.groupBy("subject_id").agg(
-        F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("n"),
-    ).where(F.col("n") >= 2)
-    eligible = span.select("subject_id")
-    spine = span.select("subject_id", F.explode(F.sequence("lo", "hi")).alias("date"))
-    gaps = spine.join(days, ["subject_id", "date"], "left_anti")
-    ranked = rolling.with_positions(gaps, ["date"], position="rn")
-    agg = ranked.groupBy("subject_id").agg(
-        F.count(F.lit(1)).alias("missing"),
-        F.sort_array(F.collect_list(F.when(F.col("rn") <= first, F.col("date")))).alias("first_missing"),
-    )
-    return eligible.select("subject_id").join(agg, "subject_id", "left").select(
-        "subject_id",
-        F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"),
-        F.coalesce("first_missing", F.array().cast("array<date>")).alias("first_missing"),
+    w = rolling.subject_window("date")
+    next_day = F.lead("date").over(w)
+    before = F.datediff("date", F.min("date").over(w)) + 1 - F.row_number().over(w)
+    gap = F.when((F.datediff(next_day, "date") > 1) & (before < first), F.sequence(
+        F.date_add("date", 1), F.least(F.date_sub(next_day, 1), F.date_add("date", first))))
+    return (
+        daily.select("subject_id", "date", gap.alias("gap")).groupBy("subject_id")
+        .agg(F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("n"),
+             F.collect_list("gap").alias("gaps"))
+        .where(F.col("n") >= 2)
+        .select("subject_id", (F.datediff("hi", "lo") + 1 - F.col("n")).cast("bigint").alias("missing"),
+                F.slice(F.sort_array(F.flatten("gaps")), 1, first).alias("first_missing"))
     )
 
 
@@ -57,8 +50,7 @@ def metric_chart_series(daily: DataFrame, target: float = SLEEP_TARGET_HOURS) ->
 
 def preview_daily_rows(daily: DataFrame, n: int = 10) -> DataFrame:
     """Each subject's ``n`` earliest daily rows with their rank by date."""
-    ranked = rolling.with_positions(daily.select(*DAILY_COLUMNS), ["date"], position="rank")
-    return ranked.where(F.col("rank") <= n).select(*DAILY_COLUMNS, "rank")
+    return rolling.first_rows(daily.select(*DAILY_COLUMNS), ["date"], n)
 
 
 def top_record_types(type_counts: DataFrame, n: int = 20) -> DataFrame:
@@ -73,7 +65,7 @@ def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         wide = df.agg(F.count(F.lit(1)).alias("__rows"),
-                      *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+                      *[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns])
         entries = F.array(*[
             F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column"),
                      F.col(f"`{c}`").cast("bigint").alias("nulls"),

@@ -162,27 +162,17 @@ def preview_records(records: DataFrame, n: int = 3) -> DataFrame:
     """Each subject's first ``n`` records, ranked 1 to ``n`` by local start day, then start instant.
 
     Records whose start does not parse have no place in that order and are left
-    out; ties keep the order of type, value, endDate, unit and startDate text
-    (nulls first). Only the
-    records on a subject's earliest days are ranked: per-day counts (one row per
-    subject and local start day) find the days that hold the first ``n``
-    records, so a subject with a huge history never lands in one task.
+    out; ties keep the order of type, value, endDate, unit and startDate text (nulls first).
     """
     typed = records.select(
         "subject_id", "type", "value", "unit", "startDate", "endDate",
         parse_offset_timestamp("startDate").alias("_start"),
     ).where(F.col("_start").isNotNull()).withColumn("date", local_date_of(F.col("_start"), F.col("startDate")))
-    per_day = typed.groupBy("subject_id", "date").agg(F.count(F.lit(1)).alias("_on_day"))
-    before = F.sum("_on_day").over(
-        Window.partitionBy("subject_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1))
-    first_days = per_day.withColumn("_before", F.coalesce(before, F.lit(0))) \
-        .where(F.col("_before") < n).select("subject_id", "date")
-    candidates = typed.join(first_days, ["subject_id", "date"], "left_semi")
     order = ["date", "_start", "type", "value", "endDate", "unit", "startDate"]
-    ranked = rolling.with_positions(candidates, order, position="rank")
-    return ranked.where(F.col("rank") <= n).select(
+    return rolling.first_rows(typed, order, n).select(
         "subject_id", "rank", "type", "value", "unit", "startDate", "endDate")
 
+
 PREVIEW_RECORDS_SQL = f"""
 WITH t AS (
   SELECT subject_id, type, value, unit, startDate, endDate, {ts_sql('startDate')} AS s,

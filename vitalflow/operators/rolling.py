@@ -1,128 +1,29 @@
-"""Row-frame windows over each subject's history without holding a subject in one task.
+"""Windows over each subject's rows in date order.
 
-A window partitioned by subject puts a subject's whole history into one task.
-Here each subject's rows are cut into blocks of ``BLOCK_DAYS`` calendar days,
-and each block is evaluated in its own window partition together with a *halo*:
-copies of the last ``halo`` rows of the subject that precede the block. Frames
-reaching at most ``halo`` rows back are then exact at every block start, while a
-task holds one block plus at most ``halo`` extra rows.
-
-The halo of a block is found without pairing rows: each block contributes its
-last ``halo`` rows (its tail); ordered over the subject, a tail row belongs to
-the halo of every later block up to the block of the ``halo``-th tail row after
-it. The tail table has at most ``halo`` rows per block, so its per-subject
-window is small whatever the subject's volume.
-
-Positions (1-based row numbers in the subject's order) come from per-block row
-counts and a prefix sum over the subject's blocks, plus a row number within the
-block.
-
-Blocks are cut by the ``date`` column, so every order given here must start
-with ``date``; later keys order the rows of one day.
-
-When the largest subject holds at most ``IN_TASK_ROWS`` rows (counted on the
-checkpointed input), one window per subject is bounded by that count and is
-used instead; the blocked path is for subjects beyond it.
+After the daily roll-up a subject has about one row per day, so one window
+partition holds its whole history at any population size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vitalflow.session import checkpointed
-
-BLOCK_DAYS = 28
-# Most rows of one subject that a single window task may hold.
-IN_TASK_ROWS = 250_000
-_BLOCK = "_block"
-_HALO = "_halo"
-
-
-def _with_block(df: DataFrame, block_days: int) -> DataFrame:
-    return df.withColumn(_BLOCK, F.floor(F.unix_date("date") / F.lit(block_days)).cast("int"))
-
 
-def _limit(in_task_rows: int | None) -> int:
-    return IN_TASK_ROWS if in_task_rows is None else in_task_rows
+def subject_window(*order: str) -> WindowSpec:
+    """One subject's rows, ordered by ``order``."""
+    return Window.partitionBy("subject_id").orderBy(*order)
 
 
-def _largest_subject(rows: DataFrame) -> int:
-    counts = rows.groupBy("subject_id").agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.max("n")).first()[0] or 0
-
-
-def with_halo(df: DataFrame, order: list[str], halo: int, block_days: int = BLOCK_DAYS) -> DataFrame:
-    """``df`` with a block column, plus halo copies of preceding rows (``_halo`` true).
-
-    ``df`` is read twice (for the block tails and for the window); callers pass
-    a checkpointed input.
-    """
-    rows = _with_block(df, block_days).withColumn(_HALO, F.lit(False))
-    desc_in_block = Window.partitionBy("subject_id", _BLOCK).orderBy(*[F.desc(c) for c in order])
-    tails = rows.withColumn("_from_end", F.row_number().over(desc_in_block)) \
-        .where(F.col("_from_end") <= halo).drop("_from_end")
-    over_subject = Window.partitionBy("subject_id").orderBy(*order)
-    whole_subject = Window.partitionBy("subject_id")
-    tails = tails.withColumns({
-        "_until": F.lead(_BLOCK, halo).over(over_subject),
-        "_last": F.max(_BLOCK).over(whole_subject),
+def with_positions(df: DataFrame, order: list[str], position: str = "position",
+                   total: str = "n_rows") -> DataFrame:
+    """``df`` plus each row's 1-based place in its subject's order and the subject's row count."""
+    return df.withColumns({
+        position: F.row_number().over(subject_window(*order)),
+        total: F.count(F.lit(1)).over(Window.partitionBy("subject_id")),
     })
-    stop = F.least(F.coalesce(F.col("_until"), F.col("_last")), F.col("_last"))
-    copies = (
-        tails.withColumn("_stop", stop)
-        .where(F.col(_BLOCK) < F.col("_stop"))
-        .withColumn(_BLOCK, F.explode(F.sequence(F.col(_BLOCK) + 1, F.col("_stop"))))
-        .withColumn(_HALO, F.lit(True))
-        .drop("_until", "_last", "_stop")
-    )
-    return rows.unionByName(copies)
-
 
-def blocked_window(df: DataFrame, order: list[str], halo: int,
-                   columns: Callable[[WindowSpec], dict[str, Column]],
-                   block_days: int = BLOCK_DAYS, in_task_rows: int | None = None) -> DataFrame:
-    """``df`` plus the columns built by ``columns(window)``, where ``window`` orders one
-    subject's rows by ``order``; frames may reach at most ``halo`` rows back.
-
-    The input is checkpointed once: it is read by the size check and twice by
-    the blocked path.
-    """
-    rows = checkpointed(df)
-    if _largest_subject(rows) <= _limit(in_task_rows):
-        return rows.withColumns(columns(Window.partitionBy("subject_id").orderBy(*order)))
-    w = Window.partitionBy("subject_id", _BLOCK).orderBy(*order)
-    out = with_halo(rows, order, halo, block_days).withColumns(columns(w))
-    return out.where(~F.col(_HALO)).drop(_BLOCK, _HALO)
-
-
-def with_positions(df: DataFrame, order: list[str], position: str = "position",
-                   total: str = "n_rows", block_days: int = BLOCK_DAYS,
-                   in_task_rows: int | None = None) -> DataFrame:
-    """``df`` plus each row's 1-based place in its subject's order and the subject's row count.
 
-    The input is checkpointed once: it is read by the size check, and by the
-    block counts and the numbering of the blocked path.
-    """
-    stored = checkpointed(df)
-    if _largest_subject(stored) <= _limit(in_task_rows):
-        return stored.withColumns({
-            position: F.row_number().over(Window.partitionBy("subject_id").orderBy(*order)),
-            total: F.count(F.lit(1)).over(Window.partitionBy("subject_id")),
-        })
-    rows = _with_block(stored, block_days)
-    per_block = rows.groupBy("subject_id", _BLOCK).agg(F.count(F.lit(1)).alias("_in_block"))
-    blocks = Window.partitionBy("subject_id").orderBy(_BLOCK)
-    per_block = per_block.withColumns({
-        "_before": F.coalesce(
-            F.sum("_in_block").over(blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        total: F.sum("_in_block").over(Window.partitionBy("subject_id")),
-    }).drop("_in_block")
-    in_block = Window.partitionBy("subject_id", _BLOCK).orderBy(*order)
-    return (
-        rows.join(per_block, ["subject_id", _BLOCK])
-        .withColumn(position, (F.col("_before") + F.row_number().over(in_block)).cast("int"))
-        .drop(_BLOCK, "_before")
-    )
+def first_rows(df: DataFrame, order: list[str], n: int, position: str = "rank") -> DataFrame:
+    """Each subject's first ``n`` rows with their place; tasks cut to ``n`` rows before the shuffle."""
+    return df.withColumn(position, F.row_number().over(subject_window(*order))).where(F.col(position) <= n)

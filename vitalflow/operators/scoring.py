@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalflow.constants import ACUTE_LOAD_ROWS, CHRONIC_LOAD_ROWS, RISK_LEVELS
 from vitalflow.functions.risk import risk_level, risk_score
+from vitalflow.operators.rolling import subject_window
 
 
 def add_risk_score(combined: DataFrame) -> DataFrame:
@@ -74,11 +75,13 @@ def weekly_risk_summary(scored: DataFrame) -> DataFrame:
 def training_load_ratio(combined: DataFrame) -> DataFrame:
     """Acute-to-chronic load ratio per combined row: the 3-row load per row over the 7-row load per row.
 
-    Both loads are per-row averages of the rolling sums, so a steady load gives
-    1.0; the ratio is null when the chronic load is null or zero.
+    Each sum is divided by the rows its frame holds, fewer at the start of a
+    subject's history, so a steady load gives 1.0 from the first row on. The
+    ratio is null when the chronic load is null or zero.
     """
-    acute = F.col("workout_load_3d_sum") / F.lit(float(ACUTE_LOAD_ROWS))
-    chronic = F.col("workout_load_7d_sum") / F.lit(float(CHRONIC_LOAD_ROWS))
+    place = F.row_number().over(subject_window("date", "entry_id"))
+    acute = F.col("workout_load_3d_sum") / F.least(place, F.lit(ACUTE_LOAD_ROWS))
+    chronic = F.col("workout_load_7d_sum") / F.least(place, F.lit(CHRONIC_LOAD_ROWS))
     return combined.select(
         "subject_id", "date", "entry_id", "workout_load_3d_sum", "workout_load_7d_sum",
         F.when(chronic != 0, acute / chronic).alias("load_ratio"),

@@ -6,7 +6,7 @@ aggregate: its final merge holds every distinct value of a group in one task.
 ``percentile_approx`` (rank error at most ``n / accuracy``), verifies the
 bracket with exact counts, and ranks only the values inside it, whose number
 is bounded by about ``4 n / accuracy`` distinct values. A bracket that fails
-verification is widened and retried, the last attempt covering the whole range.
+verification is widened and tried again.
 Quantiles interpolate linearly between order statistics at ``p * (count - 1)``.
 """
 
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from vitalflow.session import checkpointed
 
 DEFAULT_ACCURACY = 10000
-# Largest group whose values may be held by one task for an exact percentile.
-IN_TASK_LIMIT = 1_000_000
 
 
 def _order_stat_targets(counts: DataFrame, groups: list[str], probs: list[float]) -> DataFrame:
@@ -36,17 +34,13 @@ def _order_stat_targets(counts: DataFrame, groups: list[str], probs: list[float]
 
 
 def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY, attempts: int = 3,
-                    in_task_limit: int = IN_TASK_LIMIT, materialized: bool = False) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, materialized: bool = False) -> DataFrame:
     """Exact interpolated quantiles per group: ``(groups..., p, q)``.
 
     Meant for a small number of groups (the group counts and brackets are small
     tables); for many small groups use ``F.percentile`` in a ``groupBy`` instead.
     The non-null values are checkpointed once, since several passes read them,
     unless the caller says ``long`` is already ``materialized``.
-    When every group holds at most ``in_task_limit`` values, one ``percentile``
-    aggregate is exact and its per-group buffer is bounded by that limit;
-    larger groups take the bracketed search.
     """
     spark = long.sparkSession
     vals = long.select(*groups, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
@@ -54,19 +48,12 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[
         vals = checkpointed(vals)
     counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
     counts = spark.createDataFrame(counts.collect(), counts.schema)
-    largest = counts.agg(F.max("n")).first()[0] or 0
-    if largest <= in_task_limit:
-        return vals.groupBy(*groups).agg(F.percentile("v", [float(p) for p in probs]).alias("qs")).select(
-            *groups, F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
-                                            F.col("qs").alias("q"))).alias("z")
-        ).select(*groups, F.col("z.p").alias("p"), F.col("z.q").alias("q"))
     targets = _order_stat_targets(counts, groups, probs)
     found = None
     pending = targets
-    for attempt in range(attempts):
-        last = attempt == attempts - 1
-        width = 3.0 * (4 ** attempt) / accuracy
-        brackets = _brackets(vals, pending, groups, probs, width, accuracy, last)
+    width = 3.0 / accuracy
+    while True:
+        brackets = _brackets(vals, pending, groups, probs, width, accuracy)
         # One row per group and probability: small enough to hold as a local table,
         # which also keeps later steps from recomputing the scans.
         picked = _pick(spark, vals, brackets, groups)
@@ -75,15 +62,14 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[
         found = ok if found is None else found.unionByName(ok)
         bad = picked.where(~F.col("ok")).select(*groups, "p").distinct()
         pending = targets.join(bad, groups + ["p"], "left_semi")
-        if last or pending.limit(1).count() == 0:
+        if pending.limit(1).count() == 0:
             break
+        width *= 2
     return found.select(*groups, "p", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
 
 
-def _brackets(vals, targets, groups, probs, width, accuracy, full_range):
+def _brackets(vals, targets, groups, probs, width, accuracy):
     """Lower and upper bounds per target from approximate quantiles at ``p -/+ width``."""
-    if full_range:
-        return targets.withColumn("lo", F.lit(float("-inf"))).withColumn("hi", F.lit(float("inf")))
     lo_p = [max(0.0, p - width) for p in probs]
     hi_p = [min(1.0, p + width) for p in probs]
     approx = vals.groupBy(*groups).agg(

@@ -253,19 +253,12 @@ def scored_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return chain.scored_dataset(stored)
 
 
-COMBINED_SCHEMA = csv_io.simple_schema(
-    "subject_id bigint, date date, resting_hr double, hrv double, sleep_hours double, "
-    "workout_minutes double, entry_id bigint, fatigue int, soreness int, readiness int, bjj int, "
-    "lifting int, intensity int, note string, submitted_at timestamp, resting_hr_7d_mean double, "
-    "resting_hr_diff_from_7d_mean double, hrv_7d_mean double, hrv_diff_from_7d_mean double, "
-    "sleep_3d_avg double, workout_load_3d_sum double, workout_load_7d_sum double")
-
-
 def combined_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the combined table as a headed CSV folder and read it back for training."""
     path = os.path.join(_out(spark, out_dir, "combined_csv"), "combined_csv")
-    csv_io.write_csv(daily_ops.sort_by_date(_combined(spark, tables_dir)), path)
-    return csv_io.read_csv(spark, path, COMBINED_SCHEMA, step="combined_dataset")
+    combined = _combined(spark, tables_dir)
+    csv_io.write_csv(daily_ops.sort_by_date(combined), path)
+    return csv_io.read_csv(spark, path, combined.schema, step="combined_dataset")
 
 
 def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -472,9 +465,42 @@ def predict_risk_level(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def fit_fill_and_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test rows with features filled by the saved unit's own fill stage, and their labels."""
-    _, matrix, fill, fitted, _ = _fitted(spark, tables_dir, out_dir, "fill_and_classifier")
-    test = matrix.where(F.col("split") == "test")
-    return training.apply_fill_values(test, fill).select(*KEY_COLUMNS, *MODEL_FEATURES, "risk_level")
+    out, matrix, _, fitted, _ = _fitted(spark, tables_dir, out_dir, "fill_and_classifier")
+    path = os.path.join(out, "model")
+    model.save_model(fitted, path)
+    filled = model.load_model(path).stages[0].transform(matrix.where(F.col("split") == "test"))
+    return filled.select(*KEY_COLUMNS, *(F.col(f + model.FILLED_SUFFIX).alias(f) for f in MODEL_FEATURES), "risk_level")
+
+
+def predict_with_saved_model(model_path: str, rows: DataFrame) -> DataFrame:
+    """Risk levels of unlabelled feature rows by a saved unit, which fills gaps with its own medians."""
+    return model.predict(model.load_model(model_path), rows, KEY_COLUMNS)
+
+
+def score_new_days(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and save the risk model, then predict all days it wasn't trained on, of all subjects."""
+    out, matrix, _, fitted, _ = _fitted(spark, tables_dir, out_dir, "new_days")
+    path = os.path.join(out, "model")
+    model.save_model(fitted, path)
+    trained = matrix.where(F.col("split") == "train").select("entry_id")
+    everyone = chain.write_table(_all_scored(spark, tables_dir, out), os.path.join(out, "everyone"))
+    rows = everyone.join(trained, "entry_id", "left_anti").select(*KEY_COLUMNS, *MODEL_FEATURES)
+    return chain.write_table(predict_with_saved_model(path, rows), os.path.join(out, "predictions"))
+
+
+def _all_scored(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    exporting = tables.subjects(spark, tables_dir).where("data_source = 'export'").select("subject_id")
+    daily = _daily(spark, tables_dir).join(exporting, "subject_id", "left_anti").select(*DAILY_COLUMNS).union(
+        export_daily_metrics(spark, tables_dir, out).join(exporting, "subject_id", "left_semi").select(*DAILY_COLUMNS))
+    return scoring.add_risk_score(chain.combined_dataset(daily, _manual(spark, tables_dir)))
+
+
+def all_subjects_scored(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scored days of all subjects: daily rows come from uploads for those who export, else from synced records."""
+    out = _out(spark, out_dir, "all_scored")
+    return chain.write_table(_all_scored(spark, tables_dir, out), os.path.join(out, "scored")).select(
+        *KEY_COLUMNS, "resting_hr", "hrv", "sleep_hours", "workout_minutes", "fatigue", "soreness",
+        "resting_hr_7d_mean", "hrv_7d_mean", "workout_load_3d_sum", "risk_score", "risk_level")
 
 
 def model_save_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -537,9 +563,10 @@ def export_daily_metrics(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     out = _out(spark, out_dir, "export_daily")
     docs = tables.export_documents(spark, tables_dir)
-    status = chain.write_table(exports.ingest_status(docs), os.path.join(out, "status"))
-    latest = exports.latest_good_documents(docs, status)
-    recs = exports.export_records(latest)
+    parsed = chain.write_table(exports.parsed_documents(docs), os.path.join(out, "parsed"))
+    status = chain.write_table(exports.parsed_status(parsed), os.path.join(out, "status"))
+    latest = exports.latest_good_documents(docs.drop("body"), status).select("doc_id")
+    recs = parsed.where("status is null").join(latest, "doc_id", "left_semi")
     return chain.write_table(daily_ops.daily_metrics(recs), os.path.join(out, "daily"))
 
 

@@ -88,9 +88,9 @@ FROM scored GROUP BY ALL"""
 
 TRAINING_LOAD_RATIO_SQL = BASE + """
 SELECT subject_id, date, entry_id, workout_load_3d_sum, workout_load_7d_sum,
-  CASE WHEN workout_load_7d_sum / 7.0 <> 0 THEN (workout_load_3d_sum / 3.0) / (workout_load_7d_sum / 7.0) END
-    AS load_ratio
-FROM combined"""
+  CASE WHEN workout_load_7d_sum <> 0
+    THEN (workout_load_3d_sum / least(place, 3)) / (workout_load_7d_sum / least(place, 7)) END AS load_ratio
+FROM (SELECT *, row_number() OVER (PARTITION BY subject_id ORDER BY date, entry_id) AS place FROM combined)"""
 
 HIGH_RISK_ALERTS_SQL = BASE + """
 SELECT subject_id, date, entry_id, risk_score, sleep_hours, fatigue, soreness,

@@ -79,7 +79,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, step: str) -> D
     for field in schema.fields:
         if field.name not in present:
             raise ValueError(f"{path} lacks column {field.name!r}")
-        c = F.col(field.name)
+        c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, TimestampType):
             c = F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT))
         elif isinstance(field.dataType, DateType):

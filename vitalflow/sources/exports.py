@@ -96,6 +96,34 @@ def export_records(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "subject_id", "body").mapInPandas(_record_batches, RECORD_SCHEMA)
 
 
+def _parsed_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cols = ["doc_id", "subject_id", "status", "records", *RECORD_FIELDS]
+    nothing = [None] * len(RECORD_FIELDS)
+    for pdf in batches:
+        for d, s, b in zip(pdf["doc_id"], pdf["subject_id"], pdf["body"]):
+            status, count, recs = scan_document(b, True)
+            rows = [(d, s, status, count, *nothing)]
+            if status == "ok":
+                rows += [(d, s, None, None, *r) for r in recs]
+            yield pd.DataFrame(rows, columns=cols).astype({"records": "Int64"})
+
+
+def parsed_documents(documents: DataFrame) -> DataFrame:
+    """Status and records of every document from one pass over its body.
+
+    A document has one row with its ``status`` and number of ``records``, and one row per
+    record, where both are null. Stored, it spares later steps the bodies.
+    """
+    schema = "doc_id bigint, subject_id bigint, status string, records bigint, " + ", ".join(
+        f"{f} string" for f in RECORD_FIELDS)
+    return documents.select("doc_id", "subject_id", "body").mapInPandas(_parsed_batches, schema)
+
+
+def parsed_status(parsed: DataFrame) -> DataFrame:
+    """The status rows of ``parsed_documents``, as ``ingest_status`` gives them."""
+    return parsed.where("status is not null").select("doc_id", "subject_id", "status", "records")
+
+
 def latest_good_documents(documents: DataFrame, status: DataFrame) -> DataFrame:
     """Per subject, the well-formed document uploaded last (ties by greater ``doc_id``)."""
     ok = status.where(F.col("status") == "ok").select("doc_id")

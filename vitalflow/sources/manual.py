@@ -56,8 +56,15 @@ def missing_columns_table(spark: SparkSession, df: DataFrame,
     )
 
 
-def _cast(name: str, dtype: str):
-    return F.col(name).try_cast(dtype)
+def extra_name(name: str, taken: list[str]) -> str:
+    """A further self-report column's name, with ``manual_`` before it where it would clash.
+
+    Names clash when they differ at most in case, as Spark and many stores ignore case.
+    """
+    used = {t.lower() for t in taken}
+    while name.lower() in used:
+        name = f"manual_{name}"
+    return name
 
 
 def typed_manual_inputs(raw: DataFrame) -> DataFrame:
@@ -65,20 +72,28 @@ def typed_manual_inputs(raw: DataFrame) -> DataFrame:
 
     ``date`` is the trimmed text read as ``yyyy-MM-dd`` (other forms give null);
     ratings and flags pass through unchanged, out-of-range values included.
-    Known columns come first in a fixed order, then any extra columns.
+    Known columns come first in a fixed order, then any extra columns; extra names
+    that clash with others get the prefix ``manual_``.
     """
     check_required_columns(raw)
-    present = set(raw.columns)
+    names = raw.columns
+    # Numbered names can hold no dots and differ in more than case.
+    raw = raw.toDF(*(f"c{i}" for i in range(len(names))))
+    source = {name: F.col(f"c{i}") for i, name in enumerate(names)}
     cols = []
     for name in MANUAL_COLUMNS:
         if name == "date":
-            cols.append(parse_report_date(F.col("date").cast("string")).alias("date"))
-        elif name in present:
-            cols.append(_cast(name, MANUAL_TYPES[name]).alias(name))
+            cols.append(parse_report_date(source["date"].cast("string")).alias("date"))
+        elif name in source:
+            cols.append(source[name].try_cast(MANUAL_TYPES[name]).alias(name))
         else:
             cols.append(F.lit(None).cast(MANUAL_TYPES[name]).alias(name))
-    extras = [F.col(c) for c in raw.columns if c not in set(MANUAL_COLUMNS)]
-    return raw.select(*cols, *extras)
+    taken = list(MANUAL_COLUMNS)
+    for name in names:
+        if name not in MANUAL_COLUMNS:
+            taken.append(extra_name(name, taken))
+            cols.append(source[name].alias(taken[-1]))
+    return raw.select(*cols)
 
 
 def read_manual_inputs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

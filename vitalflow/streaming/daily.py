@@ -25,13 +25,15 @@ RECORD_STREAM_SCHEMA = (
 )
 
 
-def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over Parquet files landing in ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over Parquet files landing in ``folder``, oldest first.
+
+    A micro-batch takes all files that have landed, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
