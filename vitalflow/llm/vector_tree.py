@@ -116,10 +116,11 @@ def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
 def _best(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int):
     """Query number, row number and score of each query's ``k`` nearest rows but its own, ties to smaller ids."""
     order = np.argsort(ids, kind="stable")
+    ids, vectors = ids[order], vectors[order]
     for q, query in enumerate(queries):
         # Summed alike for every row, so equal vectors get equal scores.
-        scores = np.einsum("vd,d->v", vectors[order], query)
-        scores[ids[order] == own[q]] = -np.inf
+        scores = np.einsum("vd,d->v", vectors, query)
+        scores[ids == own[q]] = -np.inf
         top = np.argsort(-scores, kind="stable")[:k]
         top = top[scores[top] > -np.inf]
         yield q, order[top], scores[top]
