@@ -57,9 +57,10 @@ def test_daily_stream_resumes_to_the_batch_table(spark, small_dir, scratch):
 def test_type_count_stream_keeps_null_types(spark, odd_dir, scratch):
     records = tables.health_records(spark, odd_dir)
     landing, table, ckpt = (os.path.join(scratch, x) for x in ("landing", "table", "ckpt"))
-    land(records, "ingested_at", landing, 4, 0, 4)
-    src = stream_daily.read_landing(spark, landing + "/*", stream_daily.RECORD_STREAM_SCHEMA)
-    stream_daily.start_record_type_counts(src, table, ckpt).awaitTermination()
+    for first, last in (0, 2), (2, 4):  # the second run resumes where the first stopped
+        land(records, "ingested_at", landing, 4, first, last)
+        src = stream_daily.read_landing(spark, landing + "/*", stream_daily.RECORD_STREAM_SCHEMA)
+        stream_daily.start_record_type_counts(src, table, ckpt).awaitTermination()
     want = records.groupBy("type").agg(F.count(F.lit(1)).alias("records")).toPandas()
     assert want["type"].isna().any()
     assert_same_rows(VersionedTable(spark, table).read(), want, key=["type"])
@@ -91,9 +92,10 @@ def test_scored_stream_matches_the_batch_scores(spark, small_dir, scratch):
 def test_export_stream_keeps_the_latest_good_upload(spark, small_dir, scratch):
     docs = tables.export_documents(spark, small_dir)
     landing, store, ckpt = (os.path.join(scratch, x) for x in ("landing", "store", "ckpt"))
-    land(docs, "uploaded_at", landing, 3, 0, 3)
-    src = stream_daily.read_landing(spark, landing + "/*", DOC_SCHEMA)
-    stream_exports.start_export_ingest(src, store, ckpt).awaitTermination()
+    for first, last in (0, 1), (1, 3):  # the second run resumes where the first stopped
+        land(docs, "uploaded_at", landing, 3, first, last)
+        src = stream_daily.read_landing(spark, landing + "/*", DOC_SCHEMA)
+        stream_exports.start_export_ingest(src, store, ckpt).awaitTermination()
     latest = exports.latest_good_documents(docs, exports.ingest_status(docs))
     want = daily_ops.daily_metrics(exports.export_records(latest)).toPandas()
     assert_same_rows(stream_exports.current_daily(spark, store), want, key=["subject_id", "date"])

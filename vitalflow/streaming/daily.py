@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalflow.constants import DAY_KEY
 from vitalflow.operators import daily as daily_ops
-from vitalflow.sources.versioned import VersionedTable
+from vitalflow.sources.versioned import VersionedTable, by_hash, by_month
 
 RECORD_STREAM_SCHEMA = (
     "subject_id bigint, type string, sourceName string, unit string, creationDate string, "
@@ -45,7 +45,7 @@ def start_daily_metrics(records: DataFrame, table_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Maintain the daily table at ``table_path`` from a stream of records."""
     spark = records.sparkSession
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, by_month("date"))
     partials = daily_ops.daily_partials(records)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +60,7 @@ def start_record_type_counts(records: DataFrame, table_path: str, checkpoint: st
                              available_now: bool = True) -> StreamingQuery:
     """Maintain running record counts per exact type text (null type its own row)."""
     spark = records.sparkSession
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, by_hash("type"))
     counts = records.groupBy("type").agg(F.count(F.lit(1)).alias("records"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

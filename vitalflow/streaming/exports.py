@@ -19,16 +19,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalflow.operators import daily as daily_ops
 from vitalflow.sources import exports
-from vitalflow.sources.versioned import VersionedTable
+from vitalflow.sources.versioned import VersionedTable, by_hash
 
 DOCUMENT_STREAM_SCHEMA = "doc_id bigint, subject_id bigint, file_name string, uploaded_at timestamp, body string"
 
 
 class ExportStore:
     def __init__(self, spark: SparkSession, path: str):
-        self.status = VersionedTable(spark, os.path.join(path, "status"))
-        self.chosen = VersionedTable(spark, os.path.join(path, "chosen"))
-        self.daily = VersionedTable(spark, os.path.join(path, "daily"))
+        self.status = VersionedTable(spark, os.path.join(path, "status"), by_hash("doc_id"))
+        self.chosen = VersionedTable(spark, os.path.join(path, "chosen"), by_hash("subject_id"))
+        self.daily = VersionedTable(spark, os.path.join(path, "daily"), by_hash("subject_id"))
 
     def apply(self, documents: DataFrame, version: int) -> None:
         docs = documents.select("doc_id", "subject_id", "uploaded_at", "body")

@@ -27,7 +27,7 @@ from vitalflow.operators import scoring
 from vitalflow.plans import chain
 from vitalflow.plans.incremental import DailyStore
 from vitalflow.sources.manual import typed_manual_inputs
-from vitalflow.sources.versioned import VersionedTable
+from vitalflow.sources.versioned import VersionedTable, by_hash
 
 RECORD_FIELDS = ["subject_id", "type", "value", "startDate", "endDate"]
 MANUAL_FIELDS = ["entry_id", "subject_id", "date", "fatigue", "soreness", "readiness", "bjj",
@@ -38,8 +38,8 @@ SCORED_OUTPUT = ["subject_id", "date", "entry_id", "risk_score", "risk_level"]
 class ScoredStore:
     def __init__(self, spark: SparkSession, path: str):
         self.days = DailyStore(spark, os.path.join(path, "days"))
-        self.manual = VersionedTable(spark, os.path.join(path, "manual"))
-        self.scored = VersionedTable(spark, os.path.join(path, "scored"))
+        self.manual = VersionedTable(spark, os.path.join(path, "manual"), by_hash("entry_id"))
+        self.scored = VersionedTable(spark, os.path.join(path, "scored"), by_hash("subject_id"))
 
     def apply(self, records: DataFrame, manual_raw: DataFrame, version: int) -> None:
         daily = self.days.apply(daily_ops.daily_partials(records), version)
