@@ -123,6 +123,15 @@ def test_language_model_base_score_and_gain(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_language_model_learns_its_weights_from_all_blocks(spark, monkeypatch):
+    docs = table(spark, near_copies()).selectExpr("*", "doc_id % 5 <> 0 AS learn")
+    scores = []
+    for size in (1 << 30, 2000):
+        monkeypatch.setattr(interpolated_lm, "BLOCK_BYTES", size)
+        scores.append([r["score"] for r in interpolated_lm.score_texts(docs).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_quality_model_ranks_held_out_texts(spark):
     rng = random.Random(2)
     texts, labels = [], []

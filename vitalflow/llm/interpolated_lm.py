@@ -7,11 +7,14 @@ from the counts of all others.
 
 Counts of all n-grams fit in no single task. Texts are dealt into blocks; a block asks
 for the counts of its own distinct n-grams only, as one array for each shard of the
-n-gram space, and gets arrays of the same order back.
+n-gram space, and gets arrays of the same order back. Each text is then stored as the
+counts of its tokens, which is all that its probability needs once the weights are learnt.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,9 +23,8 @@ from pyspark.sql import functions as F
 from vitalflow.llm.storage import stored
 from vitalflow.llm.text_hash import hashed_rows, mix
 
-# Bytes of text in a block, and the share of blocks whose texts the weights are learnt from.
+# Bytes of text in a block.
 BLOCK_BYTES = 6_000_000
-LEARN_FROM = 8
 # Contexts are told apart by frequency: a bucket for each power of two.
 BUCKETS = 40
 # Ratios of both estimates are summed up in steps of a quarter power of two, from 2**-40 to 2**60.
@@ -113,29 +115,43 @@ def _bucket(count: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(np.maximum(count, 1)).astype(np.int64), BUCKETS - 1)
 
 
-def learnt_weights(docs: DataFrame, counts: DataFrame, tokens: int, words: int) -> np.ndarray:
-    """The weight of the bigram estimate by frequency bucket of the preceding word."""
+def counted_texts(docs: DataFrame, counts: DataFrame, tokens: int, words: int) -> DataFrame:
+    """For each text, the corpus counts of its tokens (``uses``) and of their pairs with the token before (``pairs``).
+
+    A block's first row also says how many tokens of all its texts to learn from fall in each
+    ``cell`` of preceding word's frequency and ratio of both estimates; it's null in other rows.
+    """
+
+    def look_up(left: pa.Table, right: pa.Table) -> pa.Table:
+        own, count = _Block(left), _counts(right)
+
+        def others(at: np.ndarray) -> np.ndarray:
+            """Counts without those from the text itself."""
+            _, where, uses = np.unique(own.text * len(count) + at, return_inverse=True, return_counts=True)
+            return np.maximum(count[at] - uses[where], 0)
 
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        cells = np.zeros(0, np.int64)
-        if len(left) and len(right):
-            whole, count = _Block(left), _counts(right)
+        before = others(own.before)
+        ratio = (others(own.pair) / np.maximum(before, 1)) / ((others(own.word) + 1) / (tokens + words + 1))
+        step = np.where(ratio > 0, np.floor(_STEPS * (np.log2(np.maximum(ratio, 1e-12)) - _LOW)) + 1, 0)
+        cells = _bucket(before) * _RATIOS + np.clip(step, 0, _RATIOS - 1).astype(np.int64)
+        learn = np.repeat(left.column("learn").to_numpy(), own.lengths)
+        found = [{"cell": int(c), "n": int(n)} for c, n in zip(*np.unique(cells[(before > 0) & learn], return_counts=True))]
 
-            def others(at: np.ndarray) -> np.ndarray:
-                """Counts without those from the text itself."""
-                _, where, own = np.unique(whole.text * len(count) + at, return_inverse=True, return_counts=True)
-                return np.maximum(count[at] - own[where], 0)
+        def by_text(at: np.ndarray) -> pa.Array:
+            values = count[at].astype(np.uint32)
+            return pa.array([values[a:b].tobytes() for a, b in zip(own.first[:-1], own.first[1:])], pa.binary())
 
-            before = others(whole.before)
-            ratio = (others(whole.pair) / np.maximum(before, 1)) / ((others(whole.word) + 1) / (tokens + words + 1))
-            step = np.where(ratio > 0, np.floor(_STEPS * (np.log2(np.maximum(ratio, 1e-12)) - _LOW)) + 1, 0)
-            cells = (_bucket(before) * _RATIOS + np.clip(step, 0, _RATIOS - 1).astype(np.int64))[
-                (before > 0) & np.repeat(left.column("learn").to_numpy(), whole.lengths)]
-        cell, n = np.unique(cells, return_counts=True)
-        return pa.table({"cell": cell, "n": n})
+        return pa.table({
+            "doc_id": left.column("doc_id"), "uses": by_text(own.word), "pairs": by_text(own.pair),
+            "cells": pa.array([found] + [None] * (len(left) - 1), pa.list_(pa.struct({"cell": pa.int64(), "n": pa.int64()})))})
 
-    found = (docs.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(compare, "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
+    return docs.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        look_up, "doc_id long, uses binary, pairs binary, cells array<struct<cell:long,n:long>>")
+
+
+def learnt_weights(texts: DataFrame) -> np.ndarray:
+    """The weight of the bigram estimate by frequency bucket of the preceding word, from the cells of all blocks."""
+    found = texts.select(F.explode("cells").alias("c")).groupBy("c.cell").agg(F.sum("c.n").alias("n")).toPandas()
     n = np.zeros(BUCKETS * _RATIOS)
     n[found["cell"].to_numpy(dtype=np.int64)] = found["n"]
     n = n.reshape(BUCKETS, _RATIOS)
@@ -145,7 +161,11 @@ def learnt_weights(docs: DataFrame, counts: DataFrame, tokens: int, words: int)
         share = weight * ratio / (weight * ratio + 1 - weight)
         weight = (n * share).sum(axis=1, keepdims=True) / np.maximum(n.sum(axis=1, keepdims=True), 1)
         weight = np.clip(weight, 0, 1 - 1e-6)
-    return weight[:, 0]
+    # Without its own text a word may fall into the bucket below, so that its own one stays empty.
+    seen = np.flatnonzero(n.sum(axis=1))
+    if not len(seen):
+        return weight[:, 0]
+    return weight[seen[np.maximum(np.searchsorted(seen, np.arange(BUCKETS), side="right") - 1, 0)], 0]
 
 
 def score_texts(docs: DataFrame, learn_col: str = "learn", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -165,19 +185,26 @@ def score_texts(docs: DataFrame, learn_col: str = "learn", id_col: str = "doc_id
         F.sum("words"), F.sum("tokens")).first()
     words, tokens = int(totals[0] or 0), int(totals[1] or 0)
     counts = counts.select("block", "shard", "counts")
-    some = F.col("block") % LEARN_FROM == 0
-    weights = learnt_weights(docs.where(some), counts.where(some), tokens, words)
-
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        own, count = _Block(left), _counts(right)
-        use, before = count[own.word], count[own.before]
-        base = (use + 1) / (tokens + words + 1)
-        weight = np.where(before > 0, weights[_bucket(before)], 0)
-        mixed = weight * count[own.pair] / np.maximum(before, 1) + (1 - weight) * base
-        add = lambda x: np.add.reduceat(x, own.first[:-1])
-        return pa.table({
-            "doc_id": left.column("doc_id"), "n_tokens": own.lengths, "n_known": add((use > 0).astype(np.int64)),
-            "train_tokens": np.full(len(left), tokens), "base_score": add(np.log10(base)), "score": add(np.log10(mixed))})
-
-    return docs.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+    texts = stored(counted_texts(docs, counts, tokens, words), "counted-texts")
+    weights = learnt_weights(texts)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                some = batch.slice(start, 500)
+                use, pair = (np.frombuffer(b"".join(some.column(k).to_pylist()), np.uint32).astype(np.float64) for k in (1, 2))
+                lengths = np.array([len(x.as_buffer()) // 4 for x in some.column(1)], dtype=np.int64)
+                first = np.cumsum(lengths) - lengths
+                # The end token, each text's last, also stands before its first.
+                before = np.roll(use, 1)
+                before[first] = use[first + lengths - 1]
+                base = (use + 1) / (tokens + words + 1)
+                weight = np.where(before > 0, weights[_bucket(before)], 0)
+                mixed = weight * pair / np.maximum(before, 1) + (1 - weight) * base
+                yield pa.record_batch({
+                    "doc_id": some.column(0), "n_tokens": lengths, "n_known": np.add.reduceat((use > 0).astype(np.int64), first),
+                    "train_tokens": np.full(len(some), tokens), "base_score": np.add.reduceat(np.log10(base), first),
+                    "score": np.add.reduceat(np.log10(mixed), first)})
+
+    return texts.select("doc_id", "uses", "pairs").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
