@@ -165,3 +165,10 @@ def test_personal_data_learnt_from_context(spark):
     patterns = pii.learnt_patterns(docs)
     assert patterns == {"customer number": pii.KINDS.index("phone")}
     assert pii.find_personal_data(docs, patterns).where("size(all_spans) = 1").count() == len(texts)
+
+
+def test_personal_data_learnt_where_identifiers_recur(spark):
+    texts = [f"some words customer{' ' if i % 3 else chr(10)}number {'+1 (555) 010-%04d' % (i % 40) if i % 4 else 'AB-%06d' % (i % 40)} and more"
+             for i in range(160)]
+    docs = table(spark, texts)
+    assert pii.find_personal_data(docs, pii.learnt_patterns(docs)).where("size(all_spans) = 1").count() == len(texts)

@@ -72,7 +72,8 @@ def _matches(text: Column, pattern: str) -> Column:
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     parts = F.zip_with(gaps, found, lambda gap, value: F.struct(
         F.length(gap).alias("gap"), value.alias("value"), F.length(value).alias("size"),
-        F.lower(F.regexp_extract(F.substring(gap, -80, 80), r"(\S+\s+\S+)\s*$", 1)).alias("before")))
+        F.regexp_replace(F.lower(F.regexp_extract(F.substring(gap, -80, 80), r"(\S+\s+\S+)\s*$", 1)), r"\s+", " ")
+        .alias("before")))
     empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
     return F.aggregate(
         parts, F.struct(F.lit(0).alias("at"), empty.alias("found")),
@@ -120,17 +121,21 @@ def _with_spans(docs: DataFrame, text_col: str) -> DataFrame:
 def learnt_patterns(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
     """Confident patterns (two lower-case words) and the place in ``KINDS`` of what follows them."""
     found = _with_spans(docs.select(text_col), text_col)
-    seed = F.transform("_spans", lambda s: F.struct(s["before"].alias("before"), s["value"].alias("value"), s["order"].alias("order")))
+    # Spans of several kinds may start at one place, which counts once.
+    seed = F.transform("_spans", lambda s, i: F.struct(
+        s["before"].alias("before"), s["value"].alias("value"), s["order"].alias("order"),
+        F.when(F.get("_spans", i - 1)["start"] == s["start"], 0).otherwise(1).alias("places")))
     other = F.transform("_candidates", lambda c: F.struct(
-        c["before"].alias("before"), c["value"].alias("value"), F.lit(None).cast("int").alias("order")))
+        c["before"].alias("before"), c["value"].alias("value"), F.lit(None).cast("int").alias("order"), F.lit(1).alias("places")))
     links = stored(found.select(F.explode(F.concat(seed, other)).alias("link")).select("link.*")
-                   .where("before <> ''").distinct(), "pattern-links")
+                   .where("before <> ''").groupBy("before", "value", "order").agg(F.sum("places").alias("places")),
+                   "pattern-links")
 
     seeds = links.where("order is not null")
     least = max(MIN_SEEDS, MIN_SHARE * seeds.count())
     known = (seeds.groupBy("before", "order").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= least))
     links = checkpointed(links.join(known.select("before").distinct(), "before", "left_semi"))
-    values = links.groupBy("before").agg(F.count("*").alias("values"))
+    values = links.groupBy("before").agg(F.count("*").alias("values"), F.sum("places").alias("places"))
     known = known.join(values, "before")
     scores = checkpointed(known.select("before", "order", (F.col("seeds") / F.col("values")).alias("score")))
     unknown = links.where("order is null").select("before", "value")
@@ -150,7 +155,7 @@ def learnt_patterns(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
     uses = (docs.select(F.explode(pairs).alias("before")).join(F.broadcast(confident.select("before").distinct()), "before")
             .groupBy("before").agg(F.count("*").alias("uses")))
     return {r["before"]: r["order"] for r in confident.join(uses, "before").join(values, "before")
-            .where(F.col("values") >= MIN_CONFIDENCE * F.col("uses")).select("before", "order").collect()}
+            .where(F.col("places") >= MIN_CONFIDENCE * F.col("uses")).select("before", "order").collect()}
 
 
 def find_personal_data(docs: DataFrame, patterns: dict[str, int], text_col: str = "text") -> DataFrame:
