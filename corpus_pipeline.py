@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitalflow.llm.jaccard_join import near_duplicate_groups
 from vitalflow.llm.pii import find_personal_data, learnt_patterns, masked
 from vitalflow.llm.queries import QUALITY_THRESHOLD, pack_documents, quality_model
+from vitalflow.llm.storage import stored
 from vitalflow.session import work_dir
 
 
@@ -23,9 +24,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group of near duplicates, whatever its id: also null and repeated ids take part."""
+    # Stored, so that each row has the same key in every pass.
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    first = near_duplicate_groups(keyed, id_col="_row").where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return keyed.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
