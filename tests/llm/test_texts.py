@@ -152,7 +152,7 @@ def test_quality_model_ranks_held_out_texts(spark):
 def test_personal_data_of_known_format(spark):
     texts = ["mail a.b@x.org or a@b@c.de%d@e.fr", "at 1.2.3.4.5.6.7.8 and 1.2.3.256", "card 4111 1111 1111 1111 not 4111 1111 1111 1112",
              "call +1 (555) 010-9999 now", None, "", "a" * 60000]
-    spans = pii.find_personal_data(table(spark, texts), {}).orderBy("doc_id")
+    spans = pii.find_personal_data(table(spark, texts), None).orderBy("doc_id")
     got = [r[0] for r in spans.select(pii.listed(spans["base_spans"])).collect()]
     assert got == ["email:5:14,email:20:26,email:26:33", "ip:3:10,ip:11:18", "card:5:24",
                    "phone:5:22", "", "", ""]
@@ -163,7 +163,7 @@ def test_personal_data_learnt_from_context(spark):
     texts = [f"some words customer number {'+1 (555) 010-%04d' % i if i % 4 else 'AB-%06d' % i} and more" for i in range(80)]
     docs = table(spark, texts)
     patterns = pii.learnt_patterns(docs)
-    assert patterns == {"customer number": pii.KINDS.index("phone")}
+    assert [tuple(r) for r in patterns.collect()] == [("customer number", pii.KINDS.index("phone"))]
     assert pii.find_personal_data(docs, patterns).where("size(all_spans) = 1").count() == len(texts)
 
 
@@ -172,3 +172,12 @@ def test_personal_data_learnt_where_identifiers_recur(spark):
              for i in range(160)]
     docs = table(spark, texts)
     assert pii.find_personal_data(docs, pii.learnt_patterns(docs)).where("size(all_spans) = 1").count() == len(texts)
+
+
+def test_personal_data_learnt_from_few_seeds_among_many(spark):
+    texts = [f"some words customer number {'+1 (555) 010-%04d' % i if i else 'AB-000000'} and more" for i in range(6)]
+    texts += [" ".join(f"w{i} x{k} {'u' * (i // 800 + 1)}{i % 800}{chr(97 + k)}@e.org" for k in range(25)) for i in range(2400)]
+    docs = table(spark, texts)
+    found = pii.find_personal_data(docs, pii.learnt_patterns(docs))
+    assert found.where("doc_id < 6 and size(all_spans) = 1").count() == 6
+    assert found.count() == len(texts)

@@ -6,12 +6,12 @@ and the identifiers that follow them form a graph, on which both are scored in t
 pattern by the share of its identifiers believed to be of a kind, an identifier by its
 patterns. Confident patterns then mark identifiers that no format describes.
 
-Everything is an expression over the text column, so texts are never shuffled.
+Formats are expressions over the text column. Patterns stay a table, however many there
+are, and are joined to texts on the words before their possible identifiers.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -36,10 +36,8 @@ _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])(?:\.|$)){4}$
 # What may be an identifier of unknown format: a run of non-space characters with four digits.
 CANDIDATE = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){4})\S*[A-Za-z0-9]"
 
-# A pattern needs this many different seeds, and this share of all of them; the latter also
-# bounds the number of patterns, whatever the number of texts.
+# A pattern needs this many different seeds, whatever the number of texts.
 MIN_SEEDS = 5
-MIN_SHARE = 1e-4
 MIN_CONFIDENCE = 0.8
 ROUNDS = 3
 
@@ -108,8 +106,11 @@ def formatted_spans(text: Column) -> Column:
 def _candidates(text: Column, spans: Column) -> Column:
     """Possible identifiers of unknown format that touch none of ``spans``."""
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    return F.when(text.rlike("[0-9]"), F.filter(_matches(text, CANDIDATE), lambda c: ~F.exists(
-        spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))).otherwise(none)
+    found = _matches(text, CANDIDATE)
+    # Two uses of the spans also keep the optimiser from computing them anew for each match.
+    apart = F.when(F.size(spans) == 0, found).otherwise(F.filter(found, lambda c: ~F.exists(
+        spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))))
+    return F.when(text.rlike("[0-9]"), apart).otherwise(none)
 
 
 def _with_spans(docs: DataFrame, text_col: str) -> DataFrame:
@@ -118,13 +119,14 @@ def _with_spans(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.withColumn("_candidates", _candidates(F.col("_text"), F.col("_spans")))
 
 
-def learnt_patterns(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
-    """Confident patterns (two lower-case words) and the place in ``KINDS`` of what follows them."""
+def learnt_patterns(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(before, order)``: confident patterns (two lower-case words) and the place in ``KINDS`` of what follows them."""
     found = _with_spans(docs.select(text_col), text_col)
     # Spans of several kinds may start at one place, which counts once.
-    seed = F.transform("_spans", lambda s, i: F.struct(
+    starts = F.concat(F.array(F.lit(-1)), F.transform("_spans", lambda s: s["start"]))
+    seed = F.zip_with("_spans", starts, lambda s, previous: F.struct(
         s["before"].alias("before"), s["value"].alias("value"), s["order"].alias("order"),
-        F.when(F.get("_spans", i - 1)["start"] == s["start"], 0).otherwise(1).alias("places")))
+        F.when(s["start"] == previous, 0).otherwise(1).alias("places")))
     other = F.transform("_candidates", lambda c: F.struct(
         c["before"].alias("before"), c["value"].alias("value"), F.lit(None).cast("int").alias("order"), F.lit(1).alias("places")))
     links = stored(found.select(F.explode(F.concat(seed, other)).alias("link")).select("link.*")
@@ -132,8 +134,7 @@ def learnt_patterns(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
                    "pattern-links")
 
     seeds = links.where("order is not null")
-    least = max(MIN_SEEDS, MIN_SHARE * seeds.count())
-    known = (seeds.groupBy("before", "order").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= least))
+    known = (seeds.groupBy("before", "order").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS))
     links = checkpointed(links.join(known.select("before").distinct(), "before", "left_semi"))
     values = links.groupBy("before").agg(F.count("*").alias("values"), F.sum("places").alias("places"))
     known = known.join(values, "before")
@@ -146,19 +147,18 @@ def learnt_patterns(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
         gained = unknown.join(belief, "value").groupBy("before", "order").agg(F.sum("belief").alias("gained"))
         scores = checkpointed(known.join(gained, ["before", "order"], "left").select(
             "before", "order", ((F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("values")).alias("score")))
-    confident = scores.where(F.col("score") >= MIN_CONFIDENCE)
-    if not confident.take(1):
-        return {}
+    confident = stored(scores.where(F.col("score") >= MIN_CONFIDENCE).groupBy("before").agg(
+        F.max_by("order", F.struct("score", -F.col("order"))).alias("order")), "confident-patterns")
     # A pattern must also be rare before anything else than identifiers.
     words = F.split(F.lower(F.trim(F.col(text_col))), r"\s+")
     pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-    uses = (docs.select(F.explode(pairs).alias("before")).join(F.broadcast(confident.select("before").distinct()), "before")
+    uses = (docs.select(F.explode(pairs).alias("before")).join(confident.select("before"), "before")
             .groupBy("before").agg(F.count("*").alias("uses")))
-    return {r["before"]: r["order"] for r in confident.join(uses, "before").join(values, "before")
-            .where(F.col("places") >= MIN_CONFIDENCE * F.col("uses")).select("before", "order").collect()}
+    return stored(confident.join(uses, "before").join(values, "before")
+                  .where(F.col("places") >= MIN_CONFIDENCE * F.col("uses")).select("before", "order"), "patterns")
 
 
-def find_personal_data(docs: DataFrame, patterns: dict[str, int], text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, patterns: DataFrame | None, text_col: str = "text") -> DataFrame:
     """``docs`` with ``base_spans`` (known formats) and ``all_spans`` (also those that ``patterns`` mark).
 
     Spans are sorted by start, then kind, and hold ``start``, ``order`` (the place in ``KINDS``)
@@ -168,10 +168,15 @@ def find_personal_data(docs: DataFrame, patterns: dict[str, int], text_col: str
     plain = lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"))
     base = F.transform("_spans", plain)
     more = base
-    if patterns:
-        kinds = F.from_json(F.lit(json.dumps(patterns)), "map<string,int>")
+    if patterns is not None:
+        # Texts with the same words before their candidates share a row of kinds.
+        found = found.withColumn("_before", F.array_sort(F.array_distinct(F.transform("_candidates", lambda c: c["before"]))))
+        kinds = stored(found.select("_before").distinct().select("_before", F.explode("_before").alias("before"))
+                       .join(patterns, "before").groupBy("_before")
+                       .agg(F.map_from_entries(F.collect_list(F.struct("before", "order"))).alias("_kinds")), "kinds-by-words")
+        found = found.join(kinds, "_before", "left")
         marked = F.transform("_candidates", lambda c: F.struct(
-            c["start"].alias("start"), kinds[c["before"]].alias("order"), c["end"].alias("end")))
+            c["start"].alias("start"), F.col("_kinds")[c["before"]].alias("order"), c["end"].alias("end")))
         more = F.array_sort(F.concat(base, F.filter(marked, lambda m: m["order"].isNotNull())))
     return found.select(*docs.columns, base.alias("base_spans"), more.alias("all_spans"))
 
