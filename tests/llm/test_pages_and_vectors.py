@@ -57,3 +57,12 @@ def test_neighbours_reach_the_recall_and_break_ties_by_id(spark):
         assert sorted(own["rank"]) == list(range(1, 11))
     assert got["query_id"].nunique() == 30 and hits >= 0.9 * 300
     assert vector_tree.nearest_neighbours(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_queries_among_tiny_leaves_get_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(vector_tree, "LEAF_SAMPLE", 5)
+    monkeypatch.setattr(vector_tree, "_calibrated_visits", lambda *_: 1)
+    vectors = np.random.default_rng(4).normal(size=(200, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = vector_tree.nearest_neighbours(table, F.col("vec_id") % 10 == 0, k=20).groupBy("query_id").count().collect()
+    assert [r["count"] for r in got] == [20] * 20

@@ -54,13 +54,14 @@ class VectorTree:
             moving = moving[[bool(self.children[node]) for node in at[moving]]]
         return np.array(self.leaf)[at]
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves, best bin first."""
-        promise, queue, found = self.centres @ query, [(0.0, 0)], []
-        while queue and len(found) < leaves:
+    def visit(self, query: np.ndarray, leaves: int, sizes: np.ndarray | None = None, rows: int = 0) -> list[int]:
+        """The first ``leaves`` leaves, best bin first, and more until they hold ``rows`` rows by ``sizes``."""
+        promise, queue, found, held = self.centres @ query, [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or held < rows):
             _, node = heappop(queue)
             if self.leaf[node] >= 0:
                 found.append(self.leaf[node])
+                held += 0 if sizes is None else sizes[self.leaf[node]]
             for child in self.children[node]:
                 heappush(queue, (-promise[child], child))
         return found
@@ -150,10 +151,15 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20, recall: f
 
     filed = stored(rows.mapInArrow(file, "vec_id long, vector array<double>, leaf long"), "filed-vectors")
     visits = _calibrated_visits(filed, tree, k, recall)
+    sizes = np.zeros(tree.value.leaves, dtype=np.int64)
+    for leaf, n in filed.groupBy("leaf").count().collect():
+        sizes[leaf] = n
+    # Rows of the query's own id are no candidates.
+    own_rows = filed.where(is_query).groupBy("vec_id").count().agg(F.max("count")).first()[0] or 0
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.value.visit(query, visits) for query in (_matrix(batch.column(1)) if len(batch) else [])]
+            leaves = [tree.value.visit(query, visits, sizes, k + own_rows) for query in (_matrix(batch.column(1)) if len(batch) else [])]
             yield pa.record_batch({"query_id": batch.column(0), "query": batch.column(1),
                                    "leaves": pa.array(leaves, pa.list_(pa.int64()))})
 
