@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.llm.byte_bpe import decode, encode, load_ranks
+from vitalflow.llm.divergence import source_divergence
 from vitalflow.llm.imatch import fingerprints_with_edits
+from vitalflow.llm.importance import resample
 from vitalflow.llm.interpolated_lm import score_texts
 from vitalflow.llm.jaccard_join import near_duplicate_groups
 from vitalflow.llm.kernel_quality import QualityModel, fit_quality
 from vitalflow.llm.packing import packed_documents
 from vitalflow.llm.pii import KINDS, counted, find_personal_data, learnt_patterns, listed
+from vitalflow.llm.repeated_passages import remove_repeated_passages
 from vitalflow.llm.url_filter import judge, labelled_urls, train
 from vitalflow.llm.vector_tree import nearest_neighbours
 from vitalflow.llm.warc import read_archives, resolve_revisits, write_archives
@@ -115,3 +118,19 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [counted(F.col("base_spans"), k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base_spans")), 256).alias("base_sha256"),
                         listed(F.col("all_spans")).alias("spans"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words are from those of its language's other sources, and which terms it overuses."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn by their likeness to the benchmark texts."""
+    return resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's words outside passages of 35 words that occur more than once, as a digest."""
+    return remove_repeated_passages(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

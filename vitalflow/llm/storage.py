@@ -24,24 +24,33 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def marked_cells(cells: DataFrame, bits: int) -> np.ndarray:
+    """A bit for each of 2**bits cells, set for those in the only column; 64 cells to a number."""
+    words = (cells.toDF("cell").groupBy(F.shiftright("cell", 6).cast("int").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 as int))")).alias("mask"))
+             .toPandas())
+    table = np.zeros(1 << (bits - 6), dtype=np.int64)
+    table[words["word"].to_numpy(dtype=np.int64)] = words["mask"].to_numpy(dtype=np.int64)
+    return table
+
+
+def is_marked(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Whether each cell is set in a table of ``marked_cells``."""
+    return (table[cells >> 6] >> (cells & 63)) & 1 == 1
+
+
 def likely_member(ids: DataFrame, column: str, bits: int = 26):
     """A test whether an id may be among ``ids``, of at most 2**bits / 8 bytes whatever their number.
 
     It never says no to a member. It spares a join from shuffling most rows that have no partner.
     """
     cell = F.shiftrightunsigned(F.xxhash64(F.col(column)), 64 - bits)
-    words = (ids.select(cell.alias("cell"))
-             .groupBy(F.shiftright("cell", 6).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 as int))")).alias("mask"))
-             .toPandas())
-    table = np.zeros(1 << (bits - 6), dtype=np.int64)
-    table[words["word"].to_numpy(dtype=np.int64)] = words["mask"].to_numpy(dtype=np.int64)
+    table = marked_cells(ids.select(cell), bits)
     shared = ids.sparkSession.sparkContext.broadcast(table)
 
     @F.pandas_udf("boolean")
     def found(cells: pd.Series) -> pd.Series:
-        at = cells.to_numpy(dtype=np.int64)
-        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+        return pd.Series(is_marked(shared.value, cells.to_numpy(dtype=np.int64)))
 
     def test(value: Column) -> Column:
         return found(F.shiftrightunsigned(F.xxhash64(value), 64 - bits))

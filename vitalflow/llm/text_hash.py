@@ -23,10 +23,11 @@ _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
 
-def _byte_values() -> np.ndarray:
-    """A fixed 64-bit value per byte, upper-case ASCII letters taking their lower-case value."""
+def _byte_values(fold_case: bool) -> np.ndarray:
+    """A fixed 64-bit value per byte; on request upper-case ASCII letters take their lower-case value."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+    if fold_case:
+        values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
     return values
 
 
@@ -39,7 +40,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_VALUES = _byte_values()
+_VALUES = {fold_case: _byte_values(fold_case) for fold_case in (True, False)}
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
@@ -94,21 +95,22 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return first, np.flatnonzero(ends) + 1, np.searchsorted(first, offsets)
 
 
-def hash_chunk(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_chunk(raw: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of one chunk of rows, and the index of each row's first word."""
     start, end, first = word_spans(raw, offsets)
     power, inverse = _power_tables(len(raw) + 1)
     total = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[raw] * power[:-1], out=total[1:])
+    np.cumsum(_VALUES[fold_case][raw] * power[:-1], out=total[1:])
     return mix((total[end] - total[start]) * inverse[start]), first
 
 
-def hashed_rows(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_rows(column: pa.Array | pa.ChunkedArray,
+                fold_case: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of rows: the first row's number, all word hashes, and each row's first word."""
     raw, offsets = utf8_column(column)
     for a, b in row_chunks(offsets):
         part = offsets[a:b + 1]
-        words, first = hash_chunk(raw[part[0]:part[-1]], part - part[0])
+        words, first = hash_chunk(raw[part[0]:part[-1]], part - part[0], fold_case)
         yield a, words, first
 
 
