@@ -60,7 +60,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 "term": pa.array(list(n), pa.binary()).cast(pa.string()), "n": pa.array(list(n.values()), pa.int64()),
                 "docs": pa.array(list(docs_with[lang, source].values()), pa.int64())})
 
-    counted = docs.mapInArrow(count, "lang string, source string, term string, n long, docs long")
+    # Tasks hand on sums, so one exchange by term serves this aggregate and the one over sources.
+    counted = docs.mapInArrow(count, "lang string, source string, term string, n long, docs long").repartition("lang", "term")
     return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
