@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.constants import (
     ASLEEP_STAGES,
     DAILY_COLUMNS,
     DAILY_TYPES,
+    DAY_KEY,
     EXERCISE_TYPE,
     HRV_TYPE,
     RESTING_HR_TYPE,
@@ -37,6 +38,7 @@ from vitalflow.functions.parsing import (
     local_date_of,
     parse_offset_timestamp,
 )
+from vitalflow.operators.records import sleep_intervals
 
 PARTIAL_COLUMNS = [
     "rhr_sum", "rhr_n", "hrv_sum", "hrv_n", "sleep_seconds", "sleep_n", "ex_sum", "ex_n",
@@ -48,8 +50,8 @@ PARTIAL_COLUMNS = [
 NO_DAY = dt.date(1900, 1, 1)
 
 
-def contributions(records: DataFrame, types=DAILY_TYPES) -> DataFrame:
-    """One row per record of the daily types: key, type, number and sleep seconds.
+def contributions(records: DataFrame, types=DAILY_TYPES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record of the daily types: key, type, number and sleep seconds, and columns to ``keep``.
 
     Sleep records count only for an asleep stage with both ends parsing and the
     end after the start, and belong to their local end day; other types belong
@@ -64,7 +66,7 @@ def contributions(records: DataFrame, types=DAILY_TYPES) -> DataFrame:
     """
     is_sleep = F.col("type") == F.lit(SLEEP_TYPE)
     parsed = records.where(F.col("type").isin(*types)).select(
-        "subject_id", "type", "value", "startDate", "endDate",
+        "subject_id", "type", "value", "startDate", "endDate", *keep,
         parse_offset_timestamp("startDate").alias("_start"),
         F.when(is_sleep, parse_offset_timestamp("endDate")).alias("_end"),
         F.when(~is_sleep, coerce_numeric_raw("value")).alias("_number"),
@@ -76,7 +78,7 @@ def contributions(records: DataFrame, types=DAILY_TYPES) -> DataFrame:
     dated = parsed.select(
         "subject_id", "type", day.alias("_day"),
         finite(F.col("_number")).alias("_number"),
-        F.when(is_sleep & asleep, secs).alias("_seconds"),
+        F.when(is_sleep & asleep, secs).alias("_seconds"), *keep,
     )
     counts = F.col("_day").isNotNull()
     return dated.select(
@@ -84,7 +86,7 @@ def contributions(records: DataFrame, types=DAILY_TYPES) -> DataFrame:
         F.coalesce(F.col("_day"), F.lit(NO_DAY)).alias("date"),
         F.when(counts, F.col("type")).alias("type"),
         F.when(counts, F.col("_number")).alias("number"),
-        F.when(counts, F.col("_seconds")).alias("seconds"),
+        F.when(counts, F.col("_seconds")).alias("seconds"), *keep,
     )
 
 
@@ -103,16 +105,16 @@ def partial_aggregates():
     ]
 
 
-def daily_partials(records: DataFrame, types=DAILY_TYPES) -> DataFrame:
-    """Sums and counts per ``(subject_id, date)``; adding two partials of one key merges them.
+def daily_partials(records: DataFrame, types=DAILY_TYPES, by: tuple[str, ...] = ()) -> DataFrame:
+    """Sums and counts per ``(subject_id, date)``, and per further columns ``by``; adding two partials of one key merges them.
 
     Groups holding only records that contribute nothing are removed by a
     condition on an aggregate (no row with a type), which Catalyst keeps above
     the aggregate.
     """
     return (
-        contributions(records, types)
-        .groupBy("subject_id", "date")
+        contributions(records, types, by)
+        .groupBy("subject_id", "date", *by)
         .agg(*partial_aggregates(), F.count("type").alias("_counted"))
         .where(F.col("_counted") > 0)
         .drop("_counted")
@@ -127,16 +129,19 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def finish_daily(partials: DataFrame) -> DataFrame:
-    """The daily metrics from partial sums and counts."""
-    return partials.select(
-        "subject_id",
-        "date",
+def metrics_of_partials() -> list[Column]:
+    """The four daily metrics as expressions over partial sums and counts."""
+    return [
         F.when(F.col("rhr_n") > 0, F.col("rhr_sum") / F.col("rhr_n")).alias("resting_hr"),
         F.when(F.col("hrv_n") > 0, F.col("hrv_sum") / F.col("hrv_n")).alias("hrv"),
         F.when(F.col("sleep_n") > 0, F.col("sleep_seconds") / 3600.0).alias("sleep_hours"),
         F.when(F.col("ex_n") > 0, F.col("ex_sum")).cast("double").alias("workout_minutes"),
-    )
+    ]
+
+
+def finish_daily(partials: DataFrame) -> DataFrame:
+    """The daily metrics from partial sums and counts."""
+    return partials.select("subject_id", "date", *metrics_of_partials())
 
 
 def sort_by_date(df: DataFrame) -> DataFrame:
@@ -169,6 +174,33 @@ def daily_sleep_hours(records: DataFrame) -> DataFrame:
         "subject_id", "date", "sleep_hours")
 
 
+def covered_sleep_hours(intervals: DataFrame) -> DataFrame:
+    """Hours per subject and end day that at least one of the day's ``intervals`` covers, overlaps once.
+
+    A day's few segments are put in order of their start; each adds what reaches beyond the
+    latest end before it.
+    """
+    segment = F.struct(F.unix_seconds("start_at").alias("start"), F.unix_seconds("end_at").alias("end"))
+    nothing = F.struct(F.lit(0).cast("bigint").alias("covered"), F.lit(None).cast("bigint").alias("reach"))
+    union = F.aggregate(
+        F.array_sort(F.collect_list(segment)), nothing,
+        lambda done, s: F.struct(
+            (done["covered"] + F.greatest(s["end"] - F.greatest(s["start"], done["reach"]), F.lit(0))).alias("covered"),
+            F.greatest(s["end"], done["reach"]).alias("reach")))
+    return intervals.groupBy("subject_id", "date").agg((union["covered"] / 3600.0).alias("sleep_hours"))
+
+
+def daily_metrics_once(records: DataFrame) -> DataFrame:
+    """The daily table with re-synced copies of a record and overlapping sleep counted once.
+
+    Records are copies when they are equal in everything but their arrival time.
+    """
+    same = [c for c in records.columns if c != "ingested_at"]
+    distinct = records.where(F.col("type").isin(*DAILY_TYPES)).select(*(f"`{c}`" for c in same)).distinct()
+    covered = covered_sleep_hours(sleep_intervals(distinct))
+    return daily_metrics(distinct).drop("sleep_hours").join(covered, DAY_KEY, "left").select(*DAILY_COLUMNS)
+
+
 def daily_workout_minutes(records: DataFrame) -> DataFrame:
     return finish_daily(daily_partials(records, (EXERCISE_TYPE,))).select(
         "subject_id", "date", "workout_minutes")

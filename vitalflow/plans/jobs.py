@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from vitalflow.constants import (
     DAILY_COLUMNS,
+    DAILY_METRICS,
     EXERCISE_TYPE,
+    MANUAL_RATINGS,
     MANUAL_SCALES,
     MIN_TRAIN_ROWS,
     MODEL_FEATURES,
@@ -27,6 +29,7 @@ from vitalflow.operators import (
     daily as daily_ops,
     evaluation,
     features,
+    known,
     merge,
     model,
     quality,
@@ -37,7 +40,7 @@ from vitalflow.operators import (
 from vitalflow.plans import chain, incremental
 from vitalflow.session import checkpointed, work_dir
 from vitalflow.sources import csv_io, exports, tables
-from vitalflow.sources.manual import missing_columns_table, typed_manual_inputs
+from vitalflow.sources.manual import missing_columns_table, read_manual_inputs, typed_manual_inputs
 
 KEY_COLUMNS = ["subject_id", "date", "entry_id"]
 
@@ -286,6 +289,26 @@ def training_load_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.training_load_ratio(_combined(spark, tables_dir))
 
 
+def double_count_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored day's sleep, exercise and risk, as they are and with copied records and overlapping sleep counted once.
+    """
+    compared = ["sleep_hours", "workout_minutes", "risk_score", "risk_level"]
+    once = scoring.add_risk_score(chain.combined_dataset(
+        daily_ops.daily_metrics_once(_records(spark, tables_dir)), _manual(spark, tables_dir)))
+    once = once.select(*KEY_COLUMNS, *(F.col(c).alias(f"{c}_once") for c in compared))
+    return _scored(spark, tables_dir).join(once, KEY_COLUMNS).select(
+        *KEY_COLUMNS, *(name for c in compared for name in (c, f"{c}_once")))
+
+
+def risk_known_at_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored day's risk as known when the self-report came in, next to the final one."""
+    seen = known.known_scores(_records(spark, tables_dir), _manual(spark, tables_dir))
+    final = _scored(spark, tables_dir).select(
+        *KEY_COLUMNS, F.col("risk_score").alias("final_score"), F.col("risk_level").alias("final_level"))
+    return final.join(seen, KEY_COLUMNS, "left").select(
+        *KEY_COLUMNS, "known_score", "known_level", "final_score", "final_level")
+
+
 def high_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject-days scored high, with the values each rule looked at."""
     return scoring.high_risk_alerts(_scored(spark, tables_dir))
@@ -564,12 +587,34 @@ def export_daily_metrics(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = _out(spark, out_dir, "export_daily")
     docs = tables.export_documents(spark, tables_dir)
     parsed = chain.write_table(exports.parsed_documents(docs), os.path.join(out, "parsed"))
+    return _latest_export_days(docs.drop("body"), parsed, out)
+
+
+def _latest_export_days(docs: DataFrame, parsed: DataFrame, out: str) -> DataFrame:
+    """Write the status of every upload and the daily table of each subject's latest good one."""
     status = chain.write_table(exports.parsed_status(parsed), os.path.join(out, "status"))
-    latest = exports.latest_good_documents(docs.drop("body"), status).select("doc_id")
+    latest = exports.latest_good_documents(docs, status).select("doc_id")
     recs = parsed.where("status is null").join(latest, "doc_id", "left_semi")
     return chain.write_table(daily_ops.daily_metrics(recs), os.path.join(out, "daily"))
 
 
+def files_to_scored_days(spark: SparkSession, exports_dir: str, reports_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """From folders of XML export files and self-report CSVs to each reported day's risk score.
+
+    Daily rows come from each subject's latest well-formed export (see ``exports.export_files``
+    for the folder layout). Each file's status, the daily table and the combined table, with
+    any further self-report columns, are written.
+    """
+    out = _out(spark, out_dir, "files")
+    reports = read_manual_inputs(spark, reports_dir, "csv")
+    parsed = chain.write_table(exports.parsed_files(spark, exports_dir), os.path.join(out, "parsed"))
+    daily = _latest_export_days(exports.export_files(spark, exports_dir), parsed, out)
+    combined = chain.write_table(chain.combined_dataset(daily, reports), os.path.join(out, "combined"))
+    return scoring.add_risk_score(combined).select(
+        *KEY_COLUMNS, *DAILY_METRICS, *MANUAL_RATINGS, "risk_score", "risk_level")
+
+
 # ---------------------------------------------------------------- incremental refresh
 
 def daily_metrics_incremental(spark: SparkSession, tables_dir: str, cutoff=None,
