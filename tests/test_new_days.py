@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import subprocess
-import sys
 
 from vitalflow.constants import MODEL_FEATURES
 from vitalflow.operators import model
-from vitalflow.plans import jobs
+from vitalflow.plans import jobs, score
 
 BODY = """<HealthData><ExportDate value="2030-01-02"/>
 <Record type="HKQuantityTypeIdentifierRestingHeartRate" startDate="2030-01-01 07:00:00 +0000" endDate="2030-01-01 07:00:00 +0000" value="50"/>
@@ -46,8 +44,14 @@ def test_a_new_process_predicts_the_same_levels(spark, scratch):
     new = data.drop("risk_level").selectExpr("1L AS subject_id", "date'2030-01-01' AS date", "*")
     new.write.parquet(f"{scratch}/rows")
     here = {r["entry_id"]: r["predicted_level"] for r in model.predict(fitted, new, ["entry_id"]).collect()}
-    program = ("import sys\nfrom vitalflow.plans.jobs import predict_with_saved_model\n"
-               "from vitalflow.session import build_session\nspark = build_session('local[1]')\nfolder = sys.argv[1]\n"
-               "predict_with_saved_model(folder + '/model', spark.read.parquet(folder + '/rows')).write.parquet(folder + '/out')")
-    subprocess.run([sys.executable, "-c", program, scratch], check=True, timeout=120)
+    score.start(spark, f"{scratch}/model", f"{scratch}/rows", f"{scratch}/out")
     assert {r["entry_id"]: r["predicted_level"] for r in spark.read.parquet(f"{scratch}/out").collect()} == here
+
+
+def test_new_days_are_all_but_the_training_rows(spark, small_dir):
+    got = jobs.score_new_days(spark, small_dir).toPandas()
+    trained = jobs.chronological_split(spark, small_dir).where("split = 'train'").toPandas()["entry_id"]
+    everyone = jobs.all_subjects_scored(spark, small_dir).toPandas()["entry_id"]
+    assert sorted(got["entry_id"]) == sorted(set(everyone) - set(trained)) and len(trained)
+    held_back = jobs.predict_risk_level(spark, small_dir).toPandas().set_index("entry_id")["predicted_level"]
+    assert (got.set_index("entry_id")["predicted_level"].loc[held_back.index] == held_back).all()

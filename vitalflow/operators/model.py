@@ -42,7 +42,7 @@ def fill_stage(fill: dict[str, float], features: list[str] = MODEL_FEATURES) ->
 
 
 def fit_risk_model(train: DataFrame, fill: dict[str, float], features: list[str] = MODEL_FEATURES,
-                   max_iter: int = MAX_ITER, tol: float = 1e-9) -> tuple[PipelineModel, list[str]]:
+                   max_iter: int = MAX_ITER, tol: float = 1e-8) -> tuple[PipelineModel, list[str]]:
     """Fit the saved unit on training rows holding ``features`` and the target level.
 
     Returns the fitted pipeline and the modelled levels in index order.

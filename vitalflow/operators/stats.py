@@ -2,115 +2,108 @@
 
 Exact quantiles over a pooled population cannot use Spark's ``percentile``
 aggregate: its final merge holds every distinct value of a group in one task.
-``exact_quantiles`` instead narrows each wanted order statistic with
-``percentile_approx`` (rank error at most ``n / accuracy``), verifies the
-bracket with exact counts, and ranks only the values inside it, whose number
-is bounded by about ``4 n / accuracy`` distinct values. A bracket that fails
-verification is widened and tried again.
+``exact_quantiles`` instead brackets each wanted order statistic with
+``percentile_approx`` (rank error at most ``n / accuracy``) and then counts, in
+one aggregate, the values inside the brackets, about ``8 n / accuracy`` distinct
+ones at most, and how many lie between them. A bracket that misses its value is
+widened and tried again.
 Quantiles interpolate linearly between order statistics at ``p * (count - 1)``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from vitalflow.session import checkpointed
 
 DEFAULT_ACCURACY = 10000
 
 
-def _order_stat_targets(counts: DataFrame, groups: list[str], probs: list[float]) -> DataFrame:
-    """Per group and probability: the two ranks to interpolate between and the weight."""
-    p = F.explode(F.array(*[F.lit(float(x)) for x in probs])).alias("p")
-    t = counts.where(F.col("n") > 0).select(*groups, "n", p)
-    pos = F.col("p") * (F.col("n") - 1)
-    return t.select(
-        *groups, "n", "p",
-        F.floor(pos).cast("bigint").alias("r_lo"),
-        F.ceil(pos).cast("bigint").alias("r_hi"),
-        (pos - F.floor(pos)).alias("frac"),
-    )
+def _in_group(row: Row, groups: list[str]) -> Column:
+    same = F.lit(True)
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.lit(row[g]))
+    return same
 
 
-def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY, materialized: bool = False) -> DataFrame:
-    """Exact interpolated quantiles per group: ``(groups..., p, q)``.
+def _ranks(n: int, p: float) -> tuple[int, int, float]:
+    """The two 0-based ranks that quantile ``p`` of ``n`` values lies between, and its place between them."""
+    place = p * (n - 1)
+    return math.floor(place), math.ceil(place), place - math.floor(place)
+
+
+def _values_at_ranks(vals: DataFrame, brackets: list[tuple[Row, list[float], list[float]]], groups: list[str],
+                     probs: list[float]) -> dict[tuple, float]:
+    """The values at the wanted ranks of each group, where they lie inside its brackets.
 
-    Meant for a small number of groups (the group counts and brackets are small
-    tables); for many small groups use ``F.percentile`` in a ``groupBy`` instead.
-    The non-null values are checkpointed once, since several passes read them,
-    unless the caller says ``long`` is already ``materialized``.
+    One aggregate counts every value inside a bracket and, as one value each, the runs of
+    values between brackets; running sums of these counts are the ranks.
     """
-    spark = long.sparkSession
-    vals = long.select(*groups, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    if not materialized:
-        vals = checkpointed(vals)
-    counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    counts = spark.createDataFrame(counts.collect(), counts.schema)
-    targets = _order_stat_targets(counts, groups, probs)
-    found = None
-    pending = targets
-    width = 3.0 / accuracy
-    while True:
-        brackets = _brackets(vals, pending, groups, probs, width, accuracy)
-        # One row per group and probability: small enough to hold as a local table,
-        # which also keeps later steps from recomputing the scans.
-        picked = _pick(spark, vals, brackets, groups)
-        picked = spark.createDataFrame(picked.collect(), picked.schema)
-        ok = picked.where(F.col("ok"))
-        found = ok if found is None else found.unionByName(ok)
-        bad = picked.where(~F.col("ok")).select(*groups, "p").distinct()
-        pending = targets.join(bad, groups + ["p"], "left_semi")
-        if pending.limit(1).count() == 0:
-            break
+    v = F.col("v")
+    held, between, wanted = F.lit(None).cast("double"), F.lit(None).cast("boolean"), F.lit(None).cast("array<bigint>")
+    for row, lows, highs in brackets:
+        inside = F.lit(False)
+        for low, high in zip(lows, highs):
+            inside = inside | v.between(low, high)
+        below = F.greatest(F.lit(-math.inf), *(F.when(v > high, F.lit(high)) for high in highs))
+        here = _in_group(row, groups)
+        held = F.when(here, F.when(inside, v).otherwise(below)).otherwise(held)
+        between = F.when(here, ~inside).otherwise(between)
+        ranks = sorted({r for p in probs for r in _ranks(row["n"], p)[:2]})
+        wanted = F.when(here, F.array(*(F.lit(r).cast("bigint") for r in ranks))).otherwise(wanted)
+    counted = (vals.where("v is not null").select(*groups, held.alias("held"), between.alias("between"))
+               .where("held is not null")
+               .groupBy(*groups, "held", "between").agg(F.count(F.lit(1)).alias("c")))
+    running = F.sum("c").over(Window.partitionBy(*groups).orderBy("held", "between"))
+    hits = (counted.withColumn("end", running).where(~F.col("between"))
+            .withColumn("hit", F.filter(wanted, lambda r: (r < F.col("end")) & (r >= F.col("end") - F.col("c"))))
+            .where(F.size("hit") > 0))
+    return {(*(h[g] for g in groups), r): h["held"] for h in hits.collect() for r in h["hit"]}
+
+
+def quantile_rows(vals: DataFrame, groups: list[str], probs: list[float], accuracy: int = DEFAULT_ACCURACY,
+                  also: tuple[Column, ...] = ()) -> list[tuple[Row, list[float | None]]]:
+    """Per group of ``vals(groups..., v)``: its count ``n`` of values, further aggregates, and exact quantiles.
+
+    Two passes, unless a bracket misses its value: approximate quantiles, then exact counts.
+    """
+    width, found, known = 3.0 / accuracy, {}, {}
+    rows = None
+    while rows is None or len(found) < len(known):
+        bounds = [max(0.0, p - width) for p in probs] + [min(1.0, p + width) for p in probs]
+        now = vals.groupBy(*groups).agg(F.count("v").alias("n"), F.percentile_approx("v", bounds, accuracy).alias("_near"),
+                                        *(() if rows else also)).collect()
+        rows = rows or now
+        known = {tuple(r[g] for g in groups): r for r in rows if r["n"]}
+        open_ = [(r, r["_near"][:len(probs)], r["_near"][len(probs):]) for r in now
+                 if r["n"] and tuple(r[g] for g in groups) not in found]
+        at = _values_at_ranks(vals, open_, groups, probs) if open_ else {}
+        for row, *_ in open_:
+            key = tuple(row[g] for g in groups)
+            places = [_ranks(row["n"], p) for p in probs]
+            if all((*key, r) in at for low, high, _ in places for r in (low, high)):
+                found[key] = [at[*key, low] + part * (at[*key, high] - at[*key, low]) for low, high, part in places]
         width *= 2
-    return found.select(*groups, "p", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
-
-
-def _brackets(vals, targets, groups, probs, width, accuracy):
-    """Lower and upper bounds per target from approximate quantiles at ``p -/+ width``."""
-    lo_p = [max(0.0, p - width) for p in probs]
-    hi_p = [min(1.0, p + width) for p in probs]
-    approx = vals.groupBy(*groups).agg(
-        F.percentile_approx("v", lo_p + hi_p, accuracy).alias("qs")
-    )
-    k = len(probs)
-    idx = F.array_position(F.array(*[F.lit(float(p)) for p in probs]), F.col("p")).cast("int")
-    return targets.join(approx, groups, "inner").select(
-        *targets.columns,
-        F.element_at("qs", idx).alias("lo"),
-        F.element_at("qs", idx + k).alias("hi"),
-    )
-
-
-def _pick(spark: SparkSession, vals: DataFrame, brackets: DataFrame, groups: list[str]) -> DataFrame:
-    """Rank the distinct values inside each bracket and read off the two order statistics."""
-    b = F.broadcast(brackets.select(*groups, "p", "lo", "hi"))
-    joined = vals.join(b, groups, "inner")
-    below = joined.groupBy(*groups, "p").agg(
-        F.count_if(F.col("v") < F.col("lo")).alias("below"),
-        F.count_if((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).alias("inside"),
-    )
-    cand = joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))) \
-        .groupBy(*groups, "p", "v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*groups, "p").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = cand.withColumn("cum", F.sum("c").over(w)).join(below, groups + ["p"])
-    # Global 0-based ranks covered by each distinct value.
-    ranked = ranked.withColumn("first", F.col("below") + F.col("cum") - F.col("c")) \
-        .withColumn("last", F.col("below") + F.col("cum") - 1)
-    t = brackets.select(*groups, "p", "r_lo", "r_hi", "frac")
-    hit = ranked.join(t, groups + ["p"])
-
-    def covering(r):
-        return F.min(F.when((F.col("first") <= F.col(r)) & (F.col("last") >= F.col(r)), F.col("v")))
-
-    sel = hit.groupBy(*groups, "p").agg(covering("r_lo").alias("v_lo"),
-                                         covering("r_hi").alias("v_hi"))
-    out = t.join(sel, groups + ["p"], "left")
-    # Both order statistics found inside the bracket means the bracket was right.
-    ok = F.col("v_lo").isNotNull() & F.col("v_hi").isNotNull()
-    return out.withColumn("ok", ok)
+    return [(r, found.get(tuple(r[g] for g in groups), [None] * len(probs))) for r in rows]
+
+
+def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[float],
+                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Exact interpolated quantiles per group: ``(groups..., n, p, q)``, with ``n`` values each; null without any.
+
+    Meant for a small number of groups; for many small groups use ``F.percentile`` in a
+    ``groupBy`` instead. The values are checkpointed once, as two passes read them.
+    """
+    vals = checkpointed(long.select(*groups, F.col(value).cast("double").alias("v")))
+    rows = [(*(r[g] for g in groups), r["n"], p, q) for r, qs in quantile_rows(vals, groups, probs, accuracy)
+            for p, q in zip(probs, qs)]
+    fields = [StructField(g, vals.schema[g].dataType) for g in groups]
+    return long.sparkSession.createDataFrame(rows, StructType([
+        *fields, StructField("n", LongType()), StructField("p", DoubleType()), StructField("q", DoubleType())]))
 
 
 def describe_long(long: DataFrame, groups: list[str], value: str, exact: bool = True,
@@ -122,36 +115,24 @@ def describe_long(long: DataFrame, groups: list[str], value: str, exact: bool =
     bounded in size (one subject's days). ``exact=False`` uses approximate
     quantiles with rank error at most ``1 / accuracy``.
     """
-    v = F.col(value)
-    if exact and pooled:
-        # Several passes follow (statistics, counts, quantiles): compute the input once.
-        long = checkpointed(long.select(*groups, value))
-    base = long.groupBy(*groups).agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        *([] if (exact and pooled) else [
-            (F.percentile(v, [0.25, 0.5, 0.75]) if exact
-             else F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)).alias("qs")
-        ]),
-    )
+    quartiles = [0.25, 0.5, 0.75]
+    names = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+
+    def aggregates(v: Column) -> list[Column]:
+        return [F.avg(v).alias("mean"), F.when(F.count(v) >= 2, F.stddev_samp(v)).alias("std"),
+                F.min(v).alias("min"), F.max(v).alias("max")]
+
     if exact and pooled:
-        q = exact_quantiles(long, groups, value, [0.25, 0.5, 0.75], accuracy, materialized=True)
-        wide = q.groupBy(*groups).agg(
-            F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q25"),
-            F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("q50"),
-            F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q75"),
-        )
-        out = base.join(wide, groups, "left")
-    else:
-        out = base.select(*[c for c in base.columns if c != "qs"],
-                          F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("q50"),
-                          F.col("qs")[2].alias("q75"))
-    std = F.when(F.col("count") >= 2, F.col("std"))
-    return out.select(*groups, F.col("count").cast("bigint").alias("count"), "mean",
-                      std.alias("std"), "min", "q25", "q50", "q75", "max")
+        vals = checkpointed(long.select(*groups, F.col(value).cast("double").alias("v")))
+        rows = [(*(r[g] for g in groups), r["n"], r["mean"], r["std"], r["min"], *qs, r["max"])
+                for r, qs in quantile_rows(vals, groups, quartiles, accuracy, tuple(aggregates(F.col("v"))))]
+        return long.sparkSession.createDataFrame(rows, StructType([
+            *(StructField(g, vals.schema[g].dataType) for g in groups), StructField("count", LongType()),
+            *(StructField(name, DoubleType()) for name in names[1:])]))
+    v = F.col(value)
+    near = F.percentile(v, quartiles) if exact else F.percentile_approx(v, quartiles, accuracy)
+    base = long.groupBy(*groups).agg(F.count(v).alias("count"), *aggregates(v), near.alias("qs"))
+    return base.withColumns({f"q{int(100 * p)}": F.col("qs")[i] for i, p in enumerate(quartiles)}).select(*groups, *names)
 
 
 def pearson(a: Column, b: Column) -> tuple[Column, Column]:

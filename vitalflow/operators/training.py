@@ -89,14 +89,11 @@ def median_fill_values(train: DataFrame, features: list[str] = MODEL_FEATURES, e
     error is at most ``1 / accuracy``. A feature without training values fails.
     """
     long = train.select(*features).unpivot([], features, "feature", "value")
-    counts = long.groupBy("feature").agg(F.count("value").alias("values"))
     if exact:
-        med = stats.exact_quantiles(long, ["feature"], "value", [0.5], accuracy) \
-            .select("feature", F.col("q").alias("median"))
-    else:
-        med = long.groupBy("feature").agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
-    out = counts.join(med, "feature", "left").select("feature", "median", F.col("values").cast("bigint"))
-    return out
+        return stats.exact_quantiles(long, ["feature"], "value", [0.5], accuracy) \
+            .select("feature", F.col("q").alias("median"), F.col("n").alias("values"))
+    return long.groupBy("feature").agg(F.percentile_approx("value", 0.5, accuracy).alias("median"),
+                                       F.count("value").alias("values"))
 
 
 def check_fill_values(fill: dict[str, float | None], features: list[str] = MODEL_FEATURES) -> None:

@@ -37,7 +37,7 @@ from vitalflow.operators import (
     scoring,
     training,
 )
-from vitalflow.plans import chain, incremental
+from vitalflow.plans import chain, incremental, score
 from vitalflow.session import checkpointed, work_dir
 from vitalflow.sources import csv_io, exports, tables
 from vitalflow.sources.manual import missing_columns_table, read_manual_inputs, typed_manual_inputs
@@ -495,20 +495,20 @@ def fit_fill_and_classifier(spark: SparkSession, tables_dir: str, out_dir: str |
     return filled.select(*KEY_COLUMNS, *(F.col(f + model.FILLED_SUFFIX).alias(f) for f in MODEL_FEATURES), "risk_level")
 
 
-def predict_with_saved_model(model_path: str, rows: DataFrame) -> DataFrame:
-    """Risk levels of unlabelled feature rows by a saved unit, which fills gaps with its own medians."""
-    return model.predict(model.load_model(model_path), rows, KEY_COLUMNS)
-
-
 def score_new_days(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save the risk model, then predict all days it wasn't trained on, of all subjects."""
+    """Fit and save the risk model, then predict all days it wasn't trained on, of all subjects.
+
+    The predictions come from the scoring job ``vitalflow.plans.score``, a program of its own
+    that gets only the model's folder and unlabelled rows.
+    """
     out, matrix, _, fitted, _ = _fitted(spark, tables_dir, out_dir, "new_days")
-    path = os.path.join(out, "model")
-    model.save_model(fitted, path)
+    model_path, rows_path, predictions = (os.path.join(out, name) for name in ("model", "rows", "predictions"))
+    model.save_model(fitted, model_path)
     trained = matrix.where(F.col("split") == "train").select("entry_id")
-    everyone = chain.write_table(_all_scored(spark, tables_dir, out), os.path.join(out, "everyone"))
-    rows = everyone.join(trained, "entry_id", "left_anti").select(*KEY_COLUMNS, *MODEL_FEATURES)
-    return chain.write_table(predict_with_saved_model(path, rows), os.path.join(out, "predictions"))
+    rows = _all_scored(spark, tables_dir, out).join(trained, "entry_id", "left_anti")
+    rows.select(*KEY_COLUMNS, *MODEL_FEATURES).write.parquet(rows_path)
+    score.start(spark, model_path, rows_path, predictions)
+    return spark.read.parquet(predictions)
 
 
 def _all_scored(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
