@@ -8,9 +8,10 @@ Jaccard similarity reaches the threshold; linked texts form groups.
 2. Texts with equal sets are represented by the smallest id.
 3. A set's prefix is its rarest shingles, just enough that two similar sets share
    one. Prefixes are grouped by shingle.
-4. In each such group every text is compared with the first text of its size class
-   and with its neighbour. This joins up large groups of near copies with a number
-   of comparisons that grows with their members, not with their pairs.
+4. In each such group every text meets the first text of its size class and its
+   neighbour. It is compared with a few of those it meets, and with all of them if it
+   links with none. This joins up large groups of near copies with a number of
+   comparisons that grows with their members, not with their pairs.
 5. Texts that share a prefix shingle but are not yet in one group are compared pair
    by pair, so no link between different groups is missed.
 
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow.llm.components import connected_components
@@ -43,6 +44,10 @@ CELLS = 128
 # group meets a few different members of about its size, not the same one again.
 SIZE_STEP = 1.15
 ORDERS = 32
+# Partners that every text is compared with. All texts prefer the same ones among those they
+# meet, so a large group gathers round a few members. Texts that link with none go on to the
+# others.
+FIRST_CHOICES = 3
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -72,7 +77,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.struct(F.col("doc_id").alias("x"), F.col("n").alias("nx"), F.col("pos").alias("px"),
                  F.col(f"{k}_id").alias("y"), F.col(f"{k}_n").alias("ny"), F.col(f"{k}_pos").alias("py"))
         for k in ("first", "prev")))).alias("pair")).select("pair.*")
-    checked = stored(_verified(_candidates(near, percent), docs, sets, words, percent), "first-links")
+    choice = F.row_number().over(Window.partitionBy("x").orderBy(F.xxhash64("y"), "y"))
+    choices = stored(_filtered(near, percent).select("x", "y").distinct().withColumn("choice", choice), "choices")
+    checked = stored(_verified(_ordered(choices.where(F.col("choice") <= FIRST_CHOICES)), docs, sets, words, percent),
+                     "first-links")
+    linked = checked.where("linked").select(F.explode(F.array("a", "b")).alias("x")).distinct()
+    others = _ordered(choices.where(F.col("choice") > FIRST_CHOICES).join(linked, "x", "left_anti"))
+    checked = checked.union(stored(_verified(others.join(checked, ["a", "b"], "left_anti"), docs, sets, words, percent),
+                                   "further-links"))
     groups = connected_components(checked.where("linked"))
 
     rest = _across(shared, groups, percent).join(checked, ["a", "b"], "left_anti")
@@ -170,13 +182,17 @@ def _overlap(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(percent * (n + m) / F.lit(100 + percent))
 
 
-def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a > b`` of ``(x, nx, px)`` and ``(y, ny, py)`` within the length and positional filters."""
+def _filtered(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``(x, nx, px)`` and ``(y, ny, py)`` within the length and positional filters."""
     remaining = F.least(F.col("nx") - F.col("px"), F.col("ny") - F.col("py"))
     return (pairs.where("x <> y")
             .where(F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent)
-            .where(remaining >= _overlap(F.col("nx"), F.col("ny"), percent))
-            .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
+            .where(remaining >= _overlap(F.col("nx"), F.col("ny"), percent)))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs ``a > b`` of ``x`` and ``y``."""
+    return pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
 
 
 def _across(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -205,7 +221,7 @@ def _across(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     pairs = left.join(right, (left["gram"] == right["gram"]) & (F.col("cx") != F.col("cy"))
                       & (F.col("in_main") | (F.col("x") > F.col("y")))
                       & (remaining >= _overlap(F.col("nx"), F.col("ny"), percent)))
-    return _candidates(pairs, percent)
+    return _ordered(_filtered(pairs, percent))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
