@@ -66,3 +66,19 @@ def test_queries_among_tiny_leaves_get_all_neighbours(spark, monkeypatch):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     got = vector_tree.nearest_neighbours(table, F.col("vec_id") % 10 == 0, k=20).groupBy("query_id").count().collect()
     assert [r["count"] for r in got] == [20] * 20
+
+
+def test_hosts_outside_the_training_table_are_judged_well(spark):
+    # Made up for the test; none is in the training table.
+    unwanted = ["casinoroyal", "pokerroom", "jackpot-city", "payday-loans-now", "escort-girls", "nude-webcams", "torrentz",
+                "keygen-download", "xxxvideos", "viagra-shop", "sportsbetting", "adserver7", "popup-net", "fast-cialis"]
+    ordinary = ["maple-orchard", "jazz-cellar", "atlas-server", "townhall", "evening-herald", "oldbridge", "greenwood-school",
+                "thandering", "ounationly", "violin-lessons", "stargazing", "meteorology", "carpentry", "kindergarten"]
+    rows = [(i, f"http://{name}.example.org/en/7") for i, name in enumerate(unwanted + ordinary)] + [(99, None)]
+    train = url_filter.labelled_urls(spark)
+    assert not train.where(F.split("host", r"\.")[0].isin(unwanted + ordinary)).count()
+    judged = url_filter.judge(spark.createDataFrame(rows, "page_id long, url string"), [], url_filter.train(train))
+    verdict = {r["page_id"]: r["verdict"] for r in judged.collect()}
+    right = [verdict[i] == ("block" if i < len(unwanted) else "allow") for i in range(len(rows) - 1)]
+    assert sum(right) / len(right) >= 0.9, [name for name, ok in zip(unwanted + ordinary, right) if not ok]
+    assert verdict[99] == "allow"

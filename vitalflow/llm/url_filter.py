@@ -17,25 +17,33 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NGRAMS = (3, 4, 5)
 FEATURES = 1 << 16
 
-# Invented examples of unwanted hosts (gambling, adult, spam, advertising, pills, malware)
-# and of ordinary ones. Hosts are joined with the paths below to make the labelled URLs.
-UNWANTED_HOSTS = """
-casino-win.example.com free-casino.example.net bets-online.example.org free-bets.example.org poker-jackpot.example.com
-adult-x.example.org xxx-videos.example.com adult-cams.example.net porn-hub.example.org sex-chat.example.com
-spam-farm.example.com link-farm.example.net seo-spam.example.org click-farm.example.com mail-spam.example.net
-ads-track.example.net ad-server.example.com popup-ads.example.org track-click.example.com banner-ads.example.net
-cheap-pills.example.org cheap-viagra.example.com diet-pills.example.net pharmacy-pills.example.com
-free-crack.example.net warez-keygen.example.org malware-download.example.com free-money.example.net
+# What the labelled URLs are made of. Words of the categories that crawls commonly leave out:
+# gambling, adult content, medicine and loan spam, piracy, malware, advertising.
+UNWANTED_WORDS = """
+casino poker roulette jackpot slots betting bets lottery gambling bingo blackjack
+porn xxx escort erotic nude webcam sexy sex adult hookup fetish
+viagra cialis pills steroids pharmacy payday loans forex replica bitcoin debt
+torrent warez keygen crack cracked serial pirate nulled malware phishing spyware
+adserver ads adtrack banners popup popunder clickbait doubleclick tracker tracking spam
 """.split()
-ORDINARY_HOSTS = """
-news.example.com library.example.org university.example.net cooking.example.com weather.example.org museum.example.net
-thestory.example.com nation.example.net thereading.example.org anotherthing.example.com otherhand.example.net
-station.example.org tradition.example.com motion.example.net election.example.com thorns.example.org heather.example.com
-gardening.example.net history.example.org science.example.com travel.example.net music.example.org sport.example.com
-health.example.org townhall.example.net school.example.com books.example.net letters.example.org theatre.example.com
-thousand.example.com thatched.example.net theirs.example.org another.example.com therein.example.net bother.example.org
-northern.example.com healthy.example.net breathing.example.org writing.example.com thinking.example.net earth.example.org
+# Everyday subjects of ordinary sites.
+ORDINARY_WORDS = """
+news library university museum weather cooking recipes garden history science physics biology chemistry
+travel hotel railway airport harbour bicycle hiking mountain river forest island ocean beach
+music jazz orchestra theatre cinema photo painting design fashion poetry novel letters dictionary grammar
+school teacher student college academy research journal archive magazine radio television
+football tennis hockey running swimming yoga chess puzzle boardgame
+health hospital dentist doctor nursing family parents children wedding church temple charity
+city council parliament election police fire court law tax insurance bank
+software code linux python database map calendar mail search wiki forum blog
+farm maple apple bread coffee tea cheese wine market bakery restaurant
+car engine tools furniture kitchen window bridge building architecture energy solar electric
+horse dog cat bird fish insect plant flower tree animal stone metal glass paper cotton wool
 """.split()
+# Words that stand beside both kinds, so that they tell nothing.
+COMPANIONS = ["", "best-", "my", "free-", "the-", "-online", "-world", "-club", "24", "-server", "s", "-farm"]
+COMPANIONS_EACH = 6
+DOMAINS = ["example.com", "example.net", "example.org"]
 PATHS = ["/", "/en/12", "/de/345.html", "/fr/678/", "/es/90"]
 
 
@@ -61,10 +69,22 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
         for verdict, rule_host, rule_path in ordered))
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in training table ``(host, path, label)``; label 1 is unwanted."""
-    rows = [(host, path, label) for label, hosts in ((1.0, UNWANTED_HOSTS), (0.0, ORDINARY_HOSTS))
-            for host in hosts for path in PATHS]
+def _hosts(words: list[str]) -> list[str]:
+    """Each word with some of the companions before or behind it, below changing domains."""
+    hosts = []
+    for i, word in enumerate(words):
+        for k in range(COMPANIONS_EACH):
+            companion = COMPANIONS[(i + 5 * k) % len(COMPANIONS)]
+            before = companion.endswith("-") or companion == "my"
+            hosts.append((companion + word if before else word + companion) + "." + DOMAINS[(i + k) % len(DOMAINS)])
+    return hosts
+
+
+def labelled_urls(spark: SparkSession, unwanted: list[str] | None = None, ordinary: list[str] | None = None) -> DataFrame:
+    """A training table ``(host, path, label)`` made from words, by default the built-in ones; label 1 is unwanted."""
+    rows = [(host, PATHS[i % len(PATHS)], label)
+            for label, words in ((1.0, unwanted or UNWANTED_WORDS), (0.0, ordinary or ORDINARY_WORDS))
+            for i, host in enumerate(_hosts(words))]
     return spark.createDataFrame(rows, "host string, path string, label double")
 
 
@@ -92,7 +112,8 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]], model: PipelineMo
     """``(page_id, host, path, rule, verdict, blocked_probability)`` of every page.
 
     The fitting rule decides; without one, the classifier blocks from one half upwards. A null
-    or malformed URL has empty host and path, fits no rule and is allowed.
+    or malformed URL has empty host and path, fits no rule and is left to the classifier, too.
+    Repeated rows are judged alike; an empty table gives no rows.
     """
     host, path = split_url(F.col(url_col))
     pages = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
@@ -100,5 +121,4 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]], model: PipelineMo
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     return (model.transform(_with_characters(pages)).withColumn("_rule", rule)
             .select("page_id", "host", "path", F.col("_rule.rule").alias("rule"),
-                    F.coalesce("_rule.verdict", F.when((unwanted >= 0.5) & (F.col("host") != ""), "block")
-                               .otherwise("allow")).alias("verdict"), unwanted.alias("blocked_probability")))
+                    F.coalesce("_rule.verdict", F.when(unwanted >= 0.5, "block").otherwise("allow")).alias("verdict"), unwanted.alias("blocked_probability")))
