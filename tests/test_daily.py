@@ -6,13 +6,13 @@ import datetime as dt
 
 import pandas as pd
 
-from vitalflow.constants import EXERCISE_TYPE, HRV_TYPE, RESTING_HR_TYPE, SLEEP_STAGE_PREFIX, SLEEP_TYPE
+from vitalflow.constants import EXERCISE_TYPE, HRV_TYPE, RESTING_HR_TYPE, SLEEP_TYPE
 from vitalflow.operators import daily, records
 
 from .compare import assert_same_rows
 
 SCHEMA = "subject_id bigint, type string, value string, startDate string, endDate string"
-S = SLEEP_STAGE_PREFIX
+S = "HKCategoryValueSleepAnalysis"
 
 
 def t(day: int, hm: str, month: int = 3, offset: str = "+0100") -> str:

@@ -13,17 +13,18 @@ SLEEP_TYPE = "HKCategoryTypeIdentifierSleepAnalysis"
 EXERCISE_TYPE = "HKQuantityTypeIdentifierAppleExerciseTime"
 DAILY_TYPES = (RESTING_HR_TYPE, HRV_TYPE, SLEEP_TYPE, EXERCISE_TYPE)
 
-# Sleep stage values that count as asleep: the prefix plus four stage names.
-SLEEP_STAGE_PREFIX = "HKCategoryValueSleepAnalysis"
-ASLEEP_STAGES = tuple(
-    SLEEP_STAGE_PREFIX + s for s in ("Asleep", "AsleepCore", "AsleepDeep", "AsleepREM")
+# Sleep stage values that count as asleep.
+ASLEEP_STAGES = (
+    "HKCategoryValueSleepAnalysisAsleep",
+    "HKCategoryValueSleepAnalysisAsleepCore",
+    "HKCategoryValueSleepAnalysisAsleepDeep",
+    "HKCategoryValueSleepAnalysisAsleepREM",
 )
 
 # Layout of record timestamps, e.g. "2030-03-01 08:00:00 +0100".
 TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss Z"
 
 # Key of every day-level table.
-SUBJECT = "subject_id"
 DAY_KEY = ["subject_id", "date"]
 
 DAILY_METRICS = ["resting_hr", "hrv", "sleep_hours", "workout_minutes"]

@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,11 +102,6 @@ def coefficients(spark: SparkSession, model: PipelineModel, levels: list[str],
     return spark.createDataFrame(rows, "risk_level string, term string, coefficient double")
 
 
-def probabilities(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus the predicted probability of each modelled level."""
-    return model.transform(rows).select(*keep, vector_to_array("probability").alias("probability"))
-
-
 def save_model(model: PipelineModel, path: str) -> None:
     """Save the fill values and classifier as one unit, replacing what was at ``path``."""
     model.write().overwrite().save(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalflow.constants import ASLEEP_STAGES, EXERCISE_TYPE, SLEEP_STAGE_PREFIX, SLEEP_TYPE
+from vitalflow.constants import ASLEEP_STAGES, EXERCISE_TYPE, SLEEP_TYPE
 from vitalflow.operators import rolling
 from vitalflow.functions.parsing import (
     TIMESTAMP_REGEX,
@@ -188,10 +188,10 @@ FROM t QUALIFY rank <= 3"""
 
 # Output column of each asleep stage in the per-stage breakdown.
 STAGE_COLUMNS = {
-    SLEEP_STAGE_PREFIX + "AsleepCore": "core_hours",
-    SLEEP_STAGE_PREFIX + "AsleepDeep": "deep_hours",
-    SLEEP_STAGE_PREFIX + "AsleepREM": "rem_hours",
-    SLEEP_STAGE_PREFIX + "Asleep": "unspecified_hours",
+    "HKCategoryValueSleepAnalysisAsleepCore": "core_hours",
+    "HKCategoryValueSleepAnalysisAsleepDeep": "deep_hours",
+    "HKCategoryValueSleepAnalysisAsleepREM": "rem_hours",
+    "HKCategoryValueSleepAnalysisAsleep": "unspecified_hours",
 }
 
 
