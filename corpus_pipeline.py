@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vitalflow.llm.jaccard_join import near_duplicate_groups
 from vitalflow.llm.pii import find_personal_data, learnt_patterns, masked
 from vitalflow.llm.queries import QUALITY_THRESHOLD, pack_documents, quality_model
-from vitalflow.llm.storage import stored
+from vitalflow.llm.storage import all_columns, stored
 from vitalflow.session import work_dir
 
 
@@ -28,7 +28,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     # Stored, so that each row has the same key in every pass.
     keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
     first = near_duplicate_groups(keyed, id_col="_row").where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return keyed.join(first, "_row", "left_semi").select(docs.columns)
+    return keyed.join(first, "_row", "left_semi").select(all_columns(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     found = find_personal_data(docs, learnt_patterns(docs))
     text = masked(F.col("text"), F.col("all_spans"))
     return (found.withColumn("text", text)
-            .withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars"))).select(docs.columns))
+            .withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars"))).select(all_columns(docs)))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

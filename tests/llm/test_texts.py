@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vitalflow.llm import byte_bpe, imatch, interpolated_lm, jaccard_join, kernel_quality, packing, pii
@@ -181,3 +182,20 @@ def test_personal_data_learnt_from_few_seeds_among_many(spark):
     found = pii.find_personal_data(docs, pii.learnt_patterns(docs))
     assert found.where("doc_id < 6 and size(all_spans) = 1").count() == 6
     assert found.count() == len(texts)
+
+
+def test_a_text_of_very_many_numbers_is_searched_in_linear_time(spark):
+    rng = random.Random(8)
+    numbers = [str(rng.randint(10, 99999)) for _ in range(40_000)]
+    numbers[1000::4000] = ["ann@mail.example.com"] * 10
+    text = ", ".join(numbers)
+    found = pii.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), None).first()
+    emails = [(s["start"], s["end"]) for s in found["base_spans"] if s["order"] == 0]
+    assert emails == [m.span() for m in re.finditer(r"ann@mail\.example\.com", text)]
+
+
+def test_words_of_any_length_before_an_identifier_are_read_whole(spark):
+    long = "x" * 300
+    rows = spark.createDataFrame([(f"{long}\tID: ann@mail.example.com",)], "text string")
+    spans = rows.select(pii.formatted_spans(F.col("text")).alias("s")).first()["s"]
+    assert [s["before"] for s in spans] == [f"{long} id:"]

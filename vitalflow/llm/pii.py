@@ -13,11 +13,12 @@ are, and are joined to texts on the words before their possible identifiers.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalflow.llm.storage import stored
+from vitalflow.llm.storage import all_columns, stored
 from vitalflow.session import checkpointed
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -36,6 +37,9 @@ _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])(?:\.|$)){4}$
 # What may be an identifier of unknown format: a run of non-space characters with four digits.
 CANDIDATE = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){4})\S*[A-Za-z0-9]"
 
+# Matches of a text whose places are summed up at a time.
+RUN = 256
+
 # A pattern needs this many different seeds, whatever the number of texts.
 MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.8
@@ -48,11 +52,6 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d) % 10 == 0
 
 
-def _valid(kind: str) -> Callable[[Column], Column]:
-    """Whether a match of the kind's pattern is one of the kind."""
-    return lambda match: _valid_value(kind, match["value"])
-
-
 def _valid_value(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     if kind == "ip":
@@ -64,23 +63,36 @@ def _valid_value(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches in order: ``start`` and ``end`` in code points, ``value``, and the two words ``before``."""
+def _matches(text: Column, pattern: str, valid: Callable[[Column], Column]) -> Column:
+    """All valid matches in order: ``start`` and ``end`` in code points, ``value``, and the two words ``before``.
+
+    Places are running sums. They are taken over runs of matches, as an array that grew by one
+    match at a time would be copied as often as the text has matches.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    # The last two words of a gap are the first two of the reversed one, however long they are.
+    before = lambda gap: F.regexp_replace(F.lower(F.reverse(
+        F.regexp_extract(F.reverse(gap), r"^\s*(\S+\s+\S+)", 1))), r"\s+", " ")
     parts = F.zip_with(gaps, found, lambda gap, value: F.struct(
-        F.length(gap).alias("gap"), value.alias("value"), F.length(value).alias("size"),
-        F.regexp_replace(F.lower(F.regexp_extract(F.substring(gap, -80, 80), r"(\S+\s+\S+)\s*$", 1)), r"\s+", " ")
-        .alias("before")))
+        F.length(gap).alias("gap"), value.alias("value"), F.length(value).alias("size"), valid(value).alias("valid"),
+        F.when(valid(value), before(gap)).alias("before")))
+    runs = F.transform(F.sequence(F.lit(0), F.floor(F.size(found) / RUN).cast("int")),
+                       lambda i: F.slice(parts, i * RUN + 1, F.lit(RUN)))
     empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    return F.aggregate(
-        parts, F.struct(F.lit(0).alias("at"), empty.alias("found")),
-        lambda done, part: F.struct(
-            (done["at"] + part["gap"] + part["size"]).alias("at"),
-            F.concat(done["found"], F.array(F.struct(
-                (done["at"] + part["gap"]).alias("start"), (done["at"] + part["gap"] + part["size"]).alias("end"),
-                part["value"].alias("value"), part["before"].alias("before")))).alias("found")),
-        lambda done: done["found"])
+
+    def placed(done: Column, part: Column) -> Column:
+        start = done["at"] + part["gap"]
+        match = F.struct(start.alias("start"), (start + part["size"]).alias("end"), part["value"].alias("value"),
+                         part["before"].alias("before"))
+        return F.struct((start + part["size"]).alias("at"),
+                        F.when(part["valid"], F.concat(done["found"], F.array(match))).otherwise(done["found"]).alias("found"))
+
+    finished = F.aggregate(
+        runs, F.array(F.struct(F.lit(0).alias("at"), empty.alias("found"))),
+        lambda done, run: F.concat(done, F.array(F.aggregate(
+            run, F.struct(F.element_at(done, -1)["at"].alias("at"), empty.alias("found")), placed))))
+    return F.flatten(F.transform(finished, lambda run: run["found"]))
 
 
 def _of_kind(matches: Column, order: int) -> Column:
@@ -98,7 +110,7 @@ def formatted_spans(text: Column) -> Column:
     for order, kind in enumerate(KINDS):
         possible = has_digit if needs[kind] is None else text.contains(needs[kind])
         possible = possible if kind in ("email", "card") else possible & has_digit
-        valid = F.filter(_matches(text, PATTERNS[kind]), _valid(kind))
+        valid = _matches(text, PATTERNS[kind], partial(_valid_value, kind))
         each.append(F.when(possible, _of_kind(valid, order)).otherwise(none))
     return F.array_sort(F.concat(*each))
 
@@ -106,7 +118,7 @@ def formatted_spans(text: Column) -> Column:
 def _candidates(text: Column, spans: Column) -> Column:
     """Possible identifiers of unknown format that touch none of ``spans``."""
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    found = _matches(text, CANDIDATE)
+    found = _matches(text, CANDIDATE, lambda value: F.lit(True))
     # Two uses of the spans also keep the optimiser from computing them anew for each match.
     apart = F.when(F.size(spans) == 0, found).otherwise(F.filter(found, lambda c: ~F.exists(
         spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))))
@@ -178,7 +190,7 @@ def find_personal_data(docs: DataFrame, patterns: DataFrame | None, text_col: st
         marked = F.transform("_candidates", lambda c: F.struct(
             c["start"].alias("start"), F.col("_kinds")[c["before"]].alias("order"), c["end"].alias("end")))
         more = F.array_sort(F.concat(base, F.filter(marked, lambda m: m["order"].isNotNull())))
-    return found.select(*docs.columns, base.alias("base_spans"), more.alias("all_spans"))
+    return found.select(*all_columns(docs), base.alias("base_spans"), more.alias("all_spans"))
 
 
 def listed(spans: Column) -> Column:

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from vitalflow.session import work_dir
 
 
+def all_columns(df: DataFrame) -> list[Column]:
+    """Every column of ``df``, also those with dots in their names."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once below the shared checkpoint folder and read back.
 
