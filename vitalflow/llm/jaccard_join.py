@@ -13,7 +13,8 @@ Jaccard similarity reaches the threshold; linked texts form groups.
    links with none. This joins up large groups of near copies with a number of
    comparisons that grows with their members, not with their pairs.
 5. Texts that share a prefix shingle but are not yet in one group are compared pair
-   by pair, so no link between different groups is missed.
+   by pair, so no link between different groups is missed. Before that, texts outside a
+   shingle's largest group are compared with some of its members.
 
 Before two sets are compared in full, once per pair, the pair must pass the length
 filter, the positional filter (what remains behind the shared shingle must suffice)
@@ -48,6 +49,8 @@ ORDERS = 32
 # meet, so a large group gathers round a few members. Texts that link with none go on to the
 # others.
 FIRST_CHOICES = 3
+# Members of a shingle's largest group that texts outside it are compared with before all others.
+MEMBERS_MET = 48
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -87,11 +90,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                    "further-links"))
     groups = connected_components(checked.where("linked"))
 
-    rest = _across(shared, groups, percent).join(checked, ["a", "b"], "left_anti")
-    late = stored(_verified(rest, docs, sets, words, percent), "late-links").where("linked")
-    if late.take(1):
-        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-                                      .union(late.select("a", "b")))
+    # First some members of each shingle's largest group, to join up groups that belong together.
+    for members_met in MEMBERS_MET, None:
+        rest = _across(shared, groups, percent, members_met).join(checked, ["a", "b"], "left_anti")
+        late = stored(_verified(rest, docs, sets, words, percent), "late-links")
+        if late.where("linked").take(1):
+            groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+                                          .union(late.where("linked").select("a", "b")))
+        checked = checked.union(late)
     return (members.join(groups, F.col("first_id") == F.col("id"), "left")
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"),
                     F.coalesce("component", "first_id", "doc_id").alias("component_id")))
@@ -195,11 +201,11 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
 
 
-def _across(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _across(shared: DataFrame, groups: DataFrame, percent: int, members_met: int | None) -> DataFrame:
     """Candidate pairs of texts that share a prefix shingle and belong to different groups.
 
     Each shingle's rows outside its largest group meet all its rows, so the pairs
-    within a large group are never formed.
+    within a large group are never formed; or ``members_met`` rows of that group alone.
     """
     rows = (shared.select("gram", "doc_id", "n", "pos")
             .union(shared.where("opens").select("gram", "prev_id", "prev_n", "prev_pos")))
@@ -217,6 +223,9 @@ def _across(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         F.col("component").alias("cx"))
     right = rows.select("gram", F.col("doc_id").alias("y"), F.col("n").alias("ny"), F.col("pos").alias("py"),
                         F.col("component").alias("cy"), (F.col("component") == F.col("main")).alias("in_main"))
+    if members_met:
+        place = F.row_number().over(Window.partitionBy("gram").orderBy(F.xxhash64("y"), "y"))
+        right = right.where("in_main").withColumn("place", place).where(F.col("place") <= members_met).drop("place")
     remaining = F.least(F.col("nx") - F.col("px"), F.col("ny") - F.col("py"))
     pairs = left.join(right, (left["gram"] == right["gram"]) & (F.col("cx") != F.col("cy"))
                       & (F.col("in_main") | (F.col("x") > F.col("y")))
