@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -9,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -105,6 +107,34 @@ def test_fingerprints_of_equal_and_edited_texts(spark):
     assert rows[len(texts) - 2]["near_next"] == 1.0
     assert rows[len(texts) - 3]["n_chars"] == 0
     assert imatch.fingerprints_with_edits(table(spark, [])).count() == 0
+    for k, text in enumerate(texts):
+        text, after = text or "", texts[(k + 1) % len(texts)] or ""
+        edited = text[:len(text) - len(text) // 4] + after[:len(text) // 4]
+        assert rows[k]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+
+
+def test_fingerprints_of_near_copies_in_a_very_large_group(spark):
+    rng = random.Random(3)
+    vocabulary = [f"word{k}" for k in range(3000)]
+    base = rng.choices(vocabulary, k=200)
+    texts = []
+    for k in range(600):
+        words = list(base) if k < 200 else rng.choices(vocabulary, k=200)
+        for _ in range(2):
+            words[rng.randrange(200)] = rng.choice(vocabulary)
+        texts.append(" ".join(words))
+    rows = sorted(imatch.fingerprints_with_edits(table(spark, texts)).collect())
+    assert np.mean([r["near_next"] for r in rows[:199]]) > 0.85
+    assert np.mean([r["near_next"] for r in rows[200:599]]) < 0.2
+    # Three quarters of the terms stay, which leaves a little under half of the subsets as they were.
+    assert np.mean([r["near_edited"] for r in rows]) > 0.35
+
+
+def test_fingerprints_of_rows_without_ids_and_repeated_rows(spark):
+    docs = spark.createDataFrame([(None, "a b c d"), (None, None), (7, "x " * 50_000), (7, "x " * 50_000)], "doc_id long, text string")
+    rows = imatch.fingerprints_with_edits(docs).collect()
+    assert sorted((r["doc_id"] or -1, r["n_chars"]) for r in rows) == [(-1, 0), (-1, 7), (7, 100_000), (7, 100_000)]
+    assert imatch.fingerprints_with_edits(docs.where("doc_id is null")).count() == 2
 
 
 def test_language_model_base_score_and_gain(spark):
@@ -133,6 +163,19 @@ def test_language_model_learns_its_weights_from_all_blocks(spark, monkeypatch):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_counts_of_any_size_stay_whole():
+    for counts in ([], [0, 255], [256], [70_000, 1], [3 << 40, 0, 7]):
+        column = pa.array([interpolated_lm.packed(np.array(counts, dtype=np.int64))], pa.binary())
+        assert interpolated_lm.unpacked(column[0]).tolist() == counts
+
+
+def test_language_model_of_odd_tables(spark):
+    docs = spark.createDataFrame([(None, "a b", True), (None, None, True), (1, "a b", None)], "doc_id long, text string, learn boolean")
+    rows = interpolated_lm.score_texts(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"], r["train_tokens"]) for r in rows) == [(0, 1, 4), (0, 3, 4), (1, 3, 4)]
+    assert interpolated_lm.score_texts(docs.where("false")).count() == 0
+
+
 def test_quality_model_ranks_held_out_texts(spark):
     rng = random.Random(2)
     texts, labels = [], []
