@@ -34,6 +34,17 @@ _END = mix(np.array([0xE2D], dtype=np.uint64))[0]
 _ONE = np.uint64(1)
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs: that number of bytes, then the numbers."""
+    width = next(w for w in (1, 2, 4, 8) if w == 8 or not len(counts) or counts.max() < 1 << 8 * w)
+    return bytes([width]) + counts.astype(f"<u{width}").tobytes()
+
+
+def unpacked(value: pa.BinaryScalar) -> np.ndarray:
+    data = value.as_buffer()
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
+
+
 class _Block:
     """The tokens of a block's texts, and its distinct n-grams in sorted order."""
 
@@ -83,11 +94,11 @@ def counted_ngrams(docs: DataFrame, blocks: int) -> DataFrame:
             "shard": pa.array(range(blocks), pa.int32()),
             "block": pa.array([table.column("block")[0].as_py()] * blocks, pa.int32()),
             "keys": pa.array([own.keys[a:b].tobytes() for a, b in parts], pa.binary()),
-            "uses": pa.array([uses[a:b].astype(np.uint32).tobytes() for a, b in parts], pa.binary())})
+            "uses": pa.array([packed(uses[a:b]) for a, b in parts], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("keys")]
-        uses = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("uses")])
+        uses = np.concatenate([unpacked(x) for x in table.column("uses")])
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(at, uses, len(distinct)).astype(np.int64)
         words = total[distinct & _ONE == _ONE]
@@ -95,7 +106,7 @@ def counted_ngrams(docs: DataFrame, blocks: int) -> DataFrame:
         n = len(table)
         return pa.table({
             "block": table.column("block"), "shard": table.column("shard"),
-            "counts": pa.array([c.astype(np.uint32).tobytes() for c in counts], pa.binary()),
+            "counts": pa.array([packed(c) for c in counts], pa.binary()),
             "words": pa.array([int((words > 0).sum())] * n, pa.int64()),
             "tokens": pa.array([int(words.sum())] * n, pa.int64())})
 
@@ -108,7 +119,7 @@ def counted_ngrams(docs: DataFrame, blocks: int) -> DataFrame:
 def _counts(answers: pa.Table) -> np.ndarray:
     """A block's counts in the order of its sorted n-grams."""
     parts = answers.sort_by("shard").column("counts")
-    return np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in parts]).astype(np.float64)
+    return np.concatenate([unpacked(x) for x in parts]).astype(np.float64)
 
 
 def _bucket(count: np.ndarray) -> np.ndarray:
@@ -138,8 +149,8 @@ def counted_texts(docs: DataFrame, counts: DataFrame, tokens: int, words: int) -
         found = [{"cell": int(c), "n": int(n)} for c, n in zip(*np.unique(cells[(before > 0) & learn], return_counts=True))]
 
         def by_text(at: np.ndarray) -> pa.Array:
-            values = count[at].astype(np.uint32)
-            return pa.array([values[a:b].tobytes() for a, b in zip(own.first[:-1], own.first[1:])], pa.binary())
+            values = count[at].astype(np.int64)
+            return pa.array([packed(values[a:b]) for a, b in zip(own.first[:-1], own.first[1:])], pa.binary())
 
         return pa.table({
             "doc_id": left.column("doc_id"), "uses": by_text(own.word), "pairs": by_text(own.pair),
@@ -179,7 +190,7 @@ def score_texts(docs: DataFrame, learn_col: str = "learn", id_col: str = "doc_id
                        F.coalesce(learn_col, F.lit(False)).alias("learn"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(blocks)).cast("int"))
     counts = stored(counted_ngrams(docs, blocks), "ngram-counts")
     totals = counts.groupBy("shard").agg(F.max("words").alias("words"), F.max("tokens").alias("tokens")).agg(
         F.sum("words"), F.sum("tokens")).first()
@@ -192,8 +203,9 @@ def score_texts(docs: DataFrame, learn_col: str = "learn", id_col: str = "doc_id
         for batch in batches:
             for start in range(0, len(batch), 500):
                 some = batch.slice(start, 500)
-                use, pair = (np.frombuffer(b"".join(some.column(k).to_pylist()), np.uint32).astype(np.float64) for k in (1, 2))
-                lengths = np.array([len(x.as_buffer()) // 4 for x in some.column(1)], dtype=np.int64)
+                uses, pairs = ([unpacked(x) for x in some.column(k)] for k in (1, 2))
+                lengths = np.array([len(x) for x in uses], dtype=np.int64)
+                use, pair = (np.concatenate(x).astype(np.float64) for x in (uses, pairs))
                 first = np.cumsum(lengths) - lengths
                 # The end token, each text's last, also stands before its first.
                 before = np.roll(use, 1)
