@@ -29,6 +29,7 @@ from vitalflow.operators import (
     daily as daily_ops,
     evaluation,
     features,
+    followup,
     known,
     merge,
     model,
@@ -300,6 +301,16 @@ def double_count_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
         *KEY_COLUMNS, *(name for c in compared for name in (c, f"{c}_once")))
 
 
+def recovery_after_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a day's exercise goes with heart rate, HRV and sleep on that day and the seven after."""
+    return followup.recovery_after_training(spark, _daily(spark, tables_dir))
+
+
+def tune_risk_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days per risk level under other thresholds, and how ready their subjects felt a day later."""
+    return followup.threshold_outcomes(spark, _scored(spark, tables_dir), _manual(spark, tables_dir))
+
+
 def risk_known_at_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each scored day's risk as known when the self-report came in, next to the final one."""
     seen = known.known_scores(_records(spark, tables_dir), _manual(spark, tables_dir))
