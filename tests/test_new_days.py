@@ -44,7 +44,12 @@ def test_a_new_process_predicts_the_same_levels(spark, scratch):
     new = data.drop("risk_level").selectExpr("1L AS subject_id", "date'2030-01-01' AS date", "*")
     new.write.parquet(f"{scratch}/rows")
     here = {r["entry_id"]: r["predicted_level"] for r in model.predict(fitted, new, ["entry_id"]).collect()}
+    tracker = spark.sparkContext.statusTracker()
+    last_job = max(tracker.getJobIdsForGroup(None))
     score.start(spark, f"{scratch}/model", f"{scratch}/rows", f"{scratch}/out")
+    # It ran on this application's executors: a second application may never get any.
+    writing_here = max(tracker.getJobIdsForGroup(None))
+    assert writing_here > last_job
     assert {r["entry_id"]: r["predicted_level"] for r in spark.read.parquet(f"{scratch}/out").collect()} == here
 
 
