@@ -48,8 +48,7 @@ def test_a_new_process_predicts_the_same_levels(spark, scratch):
     last_job = max(tracker.getJobIdsForGroup(None))
     score.start(spark, f"{scratch}/model", f"{scratch}/rows", f"{scratch}/out")
     # It ran on this application's executors: a second application may never get any.
-    writing_here = max(tracker.getJobIdsForGroup(None))
-    assert writing_here > last_job
+    assert max(tracker.getJobIdsForGroup(None)) > last_job
     assert {r["entry_id"]: r["predicted_level"] for r in spark.read.parquet(f"{scratch}/out").collect()} == here
 
 
