@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import duckdb
+import pandas as pd
 
 from vitalflow.constants import EXERCISE_TYPE, RESTING_HR_TYPE, SLEEP_TYPE
 from vitalflow.operators import daily, known
@@ -97,3 +99,19 @@ def test_known_scores_equal_a_run_over_the_data_of_that_time(spark, small_dir):
                            f"WHERE entry_id = {row['entry_id']}").fetchall()
         got = [] if row["known_level"] is None else [(int(row["known_score"]), row["known_level"])]
         assert got == want, row["entry_id"]
+
+
+def test_a_long_history_takes_little_time():
+    n = 3000
+    days = [dt.date(2020, 1, 1) + dt.timedelta(i) for i in range(n)]
+    evening = pd.to_datetime(days) + pd.Timedelta(hours=20)
+    reports = pd.DataFrame({"subject_id": 1, "date": days, "entry_id": range(n), "fatigue": 1.0, "soreness": 1.0,
+                            "submitted_at": evening})
+    # Half of each day's sums arrive in time for its own report, the other half two days later.
+    sums = pd.DataFrame({"subject_id": 1, "date": days * 2, "since": [*evening, *(evening + pd.Timedelta(days=2))]}
+                        | dict.fromkeys(daily.PARTIAL_COLUMNS, 1.0))
+    begun = time.process_time()
+    rows = known._known_rows(reports, sums)
+    assert time.process_time() - begun < 1
+    last = rows[rows["frame"] == n - 1].sort_values("date")
+    assert last["ex_sum"].tolist() == [2.0] * (known.FRAME_ROWS - 2) + [1.0, 1.0]

@@ -14,6 +14,7 @@ count, also for the earlier days in its baselines and loads.
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
@@ -54,24 +55,36 @@ def partials_by_cutoff(records: DataFrame, reports: DataFrame) -> DataFrame:
     return daily.daily_partials(timed, by=("since",))
 
 
+def _micros(times: pd.Series) -> list[float]:
+    """Times as numbers; a missing one is neither before nor after any other."""
+    times = times.to_numpy().astype("datetime64[us]")
+    return np.where(np.isnat(times), np.nan, times.astype("int64")).tolist()
+
+
 def _known_rows(reports: pd.DataFrame, days: pd.DataFrame) -> pd.DataFrame:
     """The rows that one subject's reports saw, the latest ``FRAME_ROWS`` each; ``frame`` numbers the reports."""
     sums = daily.PARTIAL_COLUMNS
-    days = days.sort_values("since")
-    history = {day: (part["since"].to_numpy(), part[sums].fillna(0).to_numpy(dtype=float).cumsum(axis=0))
-               for day, part in days.groupby("date")}
+    days = days.sort_values(["date", "since"])
+    dates, since = days["date"].tolist(), _micros(days["since"])
+    totals = days[sums].fillna(0).to_numpy(dtype=float)
+    history, first = {}, 0  # each day's first and last place in ``since`` and ``totals``
+    for last in range(1, len(dates) + 1):
+        if last == len(dates) or dates[last] != dates[first]:
+            totals[first:last] = totals[first:last].cumsum(axis=0)
+            history[dates[first]] = first, last
+            first = last
     reports = reports.sort_values(["date", "entry_id"], ignore_index=True)
-    dates, arrived = reports["date"].tolist(), reports["submitted_at"].to_numpy()
+    dates, arrived = reports["date"].tolist(), _micros(reports["submitted_at"])
     frames, places, values = [], [], []
     for own, cutoff in enumerate(arrived):
         size = 0
         for row in range(own, -1, -1):
-            since, totals = history.get(dates[row], (arrived[:0], None))
-            known = int(np.searchsorted(since, cutoff, side="right")) if arrived[row] <= cutoff else 0
-            if known:
+            first, last = history.get(dates[row], (0, 0))
+            known = bisect_right(since, cutoff, first, last) if arrived[row] <= cutoff else first
+            if known > first:
                 frames.append(own)
                 places.append(row)
-                values.append(totals[known - 1])
+                values.append(known - 1)
                 size += 1
             elif row == own:
                 break
@@ -79,7 +92,7 @@ def _known_rows(reports: pd.DataFrame, days: pd.DataFrame) -> pd.DataFrame:
                 break
     out = reports.loc[places, ["subject_id", "date", "entry_id", "fatigue", "soreness"]].reset_index(drop=True)
     out["frame"], out["own"] = frames, np.equal(frames, places)
-    out[sums] = np.array(values, dtype=float).reshape(-1, len(sums))
+    out[sums] = totals[np.array(values, dtype=int)]
     return out
 
 
