@@ -158,18 +158,28 @@ FROM (SELECT type, count(*) AS records FROM health_records WHERE type IS NOT NUL
 QUALIFY rank <= 20"""
 
 
+def of_first_days(dated: DataFrame, n: int) -> DataFrame:
+    """The rows of each subject's earliest days, just enough days to hold its first ``n`` rows."""
+    days = dated.groupBy("subject_id", "date").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = rolling.subject_window("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = (days.withColumn("_earlier", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+            .where(F.col("_earlier") < n).select(F.col("subject_id").alias("_subject"), F.col("date").alias("_day")))
+    return dated.join(days, F.col("subject_id").eqNullSafe(F.col("_subject")) & (F.col("date") == F.col("_day")), "left_semi")
+
+
 def preview_records(records: DataFrame, n: int = 3) -> DataFrame:
     """Each subject's first ``n`` records, ranked 1 to ``n`` by local start day, then start instant.
 
     Records whose start does not parse have no place in that order and are left
     out; ties keep the order of type, value, endDate, unit and startDate text (nulls first).
+    Only the rows of a subject's first days are sorted.
     """
     typed = records.select(
         "subject_id", "type", "value", "unit", "startDate", "endDate",
         parse_offset_timestamp("startDate").alias("_start"),
     ).where(F.col("_start").isNotNull()).withColumn("date", local_date_of(F.col("_start"), F.col("startDate")))
     order = ["date", "_start", "type", "value", "endDate", "unit", "startDate"]
-    return rolling.first_rows(typed, order, n).select(
+    return rolling.first_rows(of_first_days(typed, n), order, n).select(
         "subject_id", "rank", "type", "value", "unit", "startDate", "endDate")
 
 
