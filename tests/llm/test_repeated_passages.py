@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from vitalflow.llm import repeated_passages
 from vitalflow.llm.repeated_passages import remove_repeated_passages
 from vitalflow.llm.suffix_automaton import SuffixAutomaton
@@ -88,3 +91,12 @@ def test_matches_equal_a_search_of_all_runs():
             want = [max((n for n in range(1, end + 1) if uses[query[end - n:end]] >= least), default=0)
                     for end in range(1, len(query) + 1)]
             assert automaton.matches(query, least) == want
+
+
+def test_cutting_many_texts_into_pieces_takes_little_memory():
+    texts = pa.array([" ".join(f"w{(i * 37 + k) % 5000}" for k in range(400)) for i in range(3000)])
+    tracemalloc.start()
+    pieces = sum(len(seeds) for _, _, seeds, *_ in repeated_passages._pieces(texts, 35))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pieces >= 3000 and peak < 32 << 20

@@ -44,7 +44,7 @@ SEED_BITS = 26
 AUTOMATON_PIECES = 4096
 HOT_SHARE_BITS = 20
 # Bytes of pieces that a task holds before it hands them on.
-HELD_BYTES = 1 << 24
+HELD_BYTES = 1 << 22
 
 _PIECES = "seed long, part int, words binary, keys array<long>, starts array<int>"
 _SPANS = "key long, start int, stop int, window binary"
