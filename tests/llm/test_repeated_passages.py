@@ -65,6 +65,14 @@ def test_a_frequent_seed_split_over_automata_loses_nothing(spark, monkeypatch):
     assert result(spark, texts) == brute_force(texts, 35)
 
 
+def test_pieces_travel_in_fewer_bytes_than_their_words(spark):
+    text = " ".join(f"w{i}" for i in range(400))
+    docs = spark.createDataFrame([(1, text), (2, text)], "key long, text string").coalesce(1)
+    seeds = repeated_passages._seed_counts(docs, 35)
+    size = repeated_passages._shared_pieces(docs, seeds, 35).selectExpr("sum(octet_length(runs))").first()[0]
+    assert 0 < size < 6000
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert remove_repeated_passages(spark.createDataFrame([], schema)).collect() == []

@@ -6,11 +6,13 @@ anywhere else, in the same document or another, is removed.
 1. The rarest-looking short run of words inside a window (the one of smallest hash) is its
    seed. Equal windows have equal seeds, and neighbouring windows mostly share theirs, so a
    document falls into pieces, each holding the windows of one seed.
-2. Only pieces whose seed occurs more than once can hold repeated windows. They are sent,
-   with their words, to the shard of their seed. Equal pieces of a batch travel once.
+2. Only pieces whose seed occurs more than once can hold repeated windows. They are sent
+   to the shard of their seed. Equal pieces of a batch travel once. A piece travels as hashes
+   of runs of words nearly as long as a window, ``WINDOW_RUNS`` of them to a window. These
+   are far fewer than its words, most of which its neighbours send as well.
 3. Each seed's pieces are the reference that its suffix automaton is built from. Streaming
-   the pieces through it gives, for every word, the longest run ending there that occurs
-   twice; runs of at least ``length`` words are the spans to remove.
+   the pieces through it gives, for every place, the longest passage ending there that occurs
+   twice; passages of at least ``length`` words are the spans to remove.
 4. The pieces of a very frequent seed are spread over several automata. Its windows are then
    also compared between these, by their digests.
 
@@ -34,24 +36,29 @@ from pyspark.sql import functions as F
 
 from vitalflow.llm.storage import is_marked, likely_member, marked_cells, stored
 from vitalflow.llm.suffix_automaton import SuffixAutomaton
-from vitalflow.llm.text_hash import hashed_rows, sequence_hashes
+from vitalflow.llm.text_hash import hashed_rows, mix, sequence_hashes
 
 SEED_WORDS = 12
+# Overlapping runs of words that make up a window.
+WINDOW_RUNS = 2
 # Bits of the table that tells repeated seeds from most others: 8 MB at any number of seeds.
 SEED_BITS = 26
 # Pieces of one automaton. A seed of more, and of over 2**-HOT_SHARE_BITS of all pieces, is
 # split, so at most 2**HOT_SHARE_BITS seeds are known to every task.
 AUTOMATON_PIECES = 4096
 HOT_SHARE_BITS = 20
-# Bytes of pieces that a task holds before it hands them on.
+# Pieces that a task holds before it hands them on, eight bytes for each of their words.
 HELD_BYTES = 1 << 22
 
-_PIECES = "seed long, part int, words binary, keys array<long>, starts array<int>"
+_PIECES = "seed long, part int, runs binary, keys array<long>, starts array<int>"
 _SPANS = "key long, start int, stop int, window binary"
 
 
 def _pieces(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For runs of rows: first row, all words, and per piece its seed, row, first word and end; then each row's first word."""
+    """For runs of rows: first row, hashes of all ``SEED_WORDS`` words in a row, and per piece its seed, row, first word and end.
+
+    Last comes each row's first word.
+    """
     for at, words, first in hashed_rows(texts, fold_case=False):
         if len(words) < length:
             continue
@@ -64,7 +71,21 @@ def _pieces(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.
         new = np.append(True, (seed_at[window[1:]] != seed_at[window[:-1]]) | (np.diff(window) > 1))
         start = window[new]
         stop = np.append(window[np.flatnonzero(new)[1:] - 1], window[-1]) + length
-        yield at, words, grams[seed_at[start]].view(np.int64), row[start], np.stack([start, stop]), first
+        yield at, grams, grams[seed_at[start]].view(np.int64), row[start], np.stack([start, stop]), first
+
+
+def _runs_of_window(length: int) -> int:
+    """How many runs of words make up a window; no run is shorter than a seed."""
+    return min(WINDOW_RUNS, length - SEED_WORDS + 1)
+
+
+def _run_hashes(grams: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words, from those of the runs of ``SEED_WORDS`` words that cover it."""
+    last = size - SEED_WORDS
+    out = np.zeros(len(grams) - last, dtype=np.uint64)
+    for k, at in enumerate([*range(0, last, SEED_WORDS), last]):
+        out += mix(grams[at:at + len(out)] + np.uint64(k + 1)) * np.uint64(2 * k + 3)
+    return out
 
 
 def _seed_counts(docs: DataFrame, length: int) -> DataFrame:
@@ -83,18 +104,20 @@ def _shared_pieces(docs: DataFrame, seeds: DataFrame, length: int) -> DataFrame:
     marked = context.broadcast(marked_cells(seeds.select(F.shiftrightunsigned("seed", 64 - SEED_BITS)), SEED_BITS))
     total = seeds.agg(F.sum("n")).first()[0] or 0
     limit = max(AUTOMATON_PIECES, total >> HOT_SHARE_BITS)
+    run_words = length - _runs_of_window(length) + 1
     hot = context.broadcast({seed: n // limit + 1 for seed, n in seeds.where(F.col("n") > limit).collect()})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            for at, words, seeds, rows, spans, first in _pieces(batch.column(1), length):
+            for at, grams, seeds, rows, spans, first in _pieces(batch.column(1), length):
                 cells = (seeds.view(np.uint64) >> np.uint64(64 - SEED_BITS)).astype(np.int64)
                 wanted = is_marked(marked.value, cells)
                 starts = spans[0] - first[rows]
+                runs = _run_hashes(grams, run_words)
                 for seed, row, start, a, b in zip(*(x[wanted].tolist() for x in (seeds, rows, starts, *spans))):
-                    piece = seed, words[a:b].tobytes()
+                    piece = seed, runs[a:b - run_words + 1].tobytes()
                     if piece not in held:
                         held[piece] = [], []
                         size += 8 * (b - a)
@@ -109,7 +132,7 @@ def _shared_pieces(docs: DataFrame, seeds: DataFrame, length: int) -> DataFrame:
         parts = [crc32(piece) % hot.value[seed] if seed in hot.value else -1 for seed, piece in held]
         return pa.record_batch({
             "seed": pa.array([seed for seed, _ in held], pa.int64()), "part": pa.array(parts, pa.int32()),
-            "words": pa.array([piece for _, piece in held], pa.binary()),
+            "runs": pa.array([piece for _, piece in held], pa.binary()),
             "keys": pa.array([k for k, _ in held.values()], pa.list_(pa.int64())),
             "starts": pa.array([s for _, s in held.values()], pa.list_(pa.int32()))})
 
@@ -124,19 +147,21 @@ def _spans(pieces: dict[bytes, list[tuple[int, int]]], length: int, split: bool)
     """
     if len(pieces) == 1 and not split and len(next(iter(pieces.values()))) == 1:
         return
-    words = {piece: np.frombuffer(piece, np.uint64).tolist() for piece in pieces}
-    automaton = SuffixAutomaton((words[piece], len(places)) for piece, places in pieces.items())
+    runs = {piece: np.frombuffer(piece, np.uint64).tolist() for piece in pieces}
+    automaton = SuffixAutomaton((runs[piece], len(places)) for piece, places in pieces.items())
+    window_runs = _runs_of_window(length)
     seen = set()
     for piece, places in pieces.items():
         found = []
-        for end, match in enumerate(automaton.matches(words[piece], 2), 1):
-            if match >= length:
-                if found and found[-1][1] >= end - match:
-                    found[-1] = min(found[-1][0], end - match), end
+        for last, match in enumerate(automaton.matches(runs[piece], 2), 1):
+            start, end = last - match, last + length - window_runs
+            if match >= window_runs:
+                if found and found[-1][1] >= start:
+                    found[-1] = min(found[-1][0], start), end
                 else:
-                    found.append((end - match, end))
-            if split and end >= length:
-                window = md5(piece[8 * (end - length):8 * end]).digest()
+                    found.append((start, end))
+            if split and last >= window_runs:
+                window = md5(piece[8 * (last - window_runs):8 * last]).digest()
                 if window not in seen:
                     seen.add(window)
                     yield places[0][0], places[0][1] + end - length, places[0][1] + end, window
