@@ -65,6 +65,15 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert got == {i: (len(s), root(i)) for i, s in enumerate(sets)}
 
 
+def test_texts_are_filtered_and_compared_in_different_stages(spark, capsys):
+    docs = table(spark, near_copies(20)).select("doc_id", "text")
+    sets = jaccard_join._prefixes(docs, np.zeros(1 << jaccard_join.FREQUENCY_BITS, np.uint8), 5, 75)
+    pairs = spark.createDataFrame([(1, 0)], "a long, b long")
+    jaccard_join._verified(pairs, docs, sets, 5, 75).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_empty_table_has_no_groups(spark):
     assert jaccard_join.near_duplicate_groups(table(spark, [])).count() == 0
 

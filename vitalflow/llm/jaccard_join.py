@@ -108,12 +108,12 @@ def _rarity(docs: DataFrame, words: int) -> np.ndarray:
     width = 1 << 13
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        total = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
+        total = np.zeros(1 << FREQUENCY_BITS, dtype=np.uint32)
         for batch in batches:
             for _, hashes, _ in hashed_rows(batch.column(0)):
                 cells = sequence_hashes(hashes, words) >> np.uint64(64 - FREQUENCY_BITS)
                 np.add.at(total, cells.astype(np.int64), 1)
-        yield from enumerate(np.minimum(total, 65535).reshape(-1, width))
+        yield from ((block, np.minimum(cells, 65535)) for block, cells in enumerate(total.reshape(-1, width)))
 
     uses = np.ones((1 << FREQUENCY_BITS) // width * width).reshape(-1, width)
     for block, total in summed_vectors(docs.select("text"), count, "uint16"):
@@ -254,6 +254,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, pe
                 linked.append((100 + percent) * both >= percent * (len(x) + len(y)))
             yield pa.record_batch({"a": batch.column(0), "b": batch.column(1), "linked": pa.array(linked, pa.bool_())})
 
-    compared = (possible.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    # Shuffled joins keep the filter and the comparison in different stages. With both in one,
+    # every task would hold two Python workers at once.
+    compared = (possible.join(texts.toDF("a", "text_a").hint("merge"), "a").join(texts.toDF("b", "text_b").hint("merge"), "b")
                 .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, linked boolean"))
     return compared.union(pairs.where("not possible").select("a", "b", F.lit(False)))
