@@ -82,6 +82,25 @@ def test_only_what_had_arrived_counts(spark):
     assert known.known_scores(records, none).collect() == []
 
 
+def test_cutoffs_are_found_for_every_day_by_sorting_only_days_with_reports(spark, capsys):
+    reports = spark.createDataFrame([
+        (1, 1, None, 1, 1, at(3)),
+        (2, 1, None, 1, 1, at(6, 9)),
+        (3, 1, None, 1, 1, at(6, 8)),
+        (4, 2, None, 1, 1, at(4)),
+    ], REPORTS)
+    days = known.cutoffs_by_day(reports, at(2).date())
+    got = {(r["subject_id"], r["arrival_day"].day): (r["cutoffs"], r["next"]) for r in days.collect()}
+    assert got == {
+        (1, 2): (None, at(3)), (1, 3): ([at(3)], at(6, 8)), (1, 4): (None, at(6, 8)), (1, 5): (None, at(6, 8)),
+        (1, 6): ([at(6, 8), at(6, 9)], None),
+        (2, 2): (None, at(4)), (2, 3): (None, at(4)), (2, 4): ([at(4)], None),
+    }
+    days.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Generate") < plan.index("Window")  # the calendar is filled in after the sort
+
+
 def test_known_scores_equal_a_run_over_the_data_of_that_time(spark, small_dir):
     rows = jobs.risk_known_at_report(spark, small_dir).toPandas().sort_values("entry_id")
     con = duckdb.connect()

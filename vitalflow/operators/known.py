@@ -18,40 +18,41 @@ from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.constants import ACUTE_LOAD_ROWS, BASELINE_ROWS, CHRONIC_LOAD_ROWS, DAILY_TYPES, SLEEP_WINDOW
-from vitalflow.operators import daily, features, scoring
+from vitalflow.operators import daily, features, rolling, scoring
 
 FRAME_ROWS = max(BASELINE_ROWS, SLEEP_WINDOW, ACUTE_LOAD_ROWS, CHRONIC_LOAD_ROWS)
 
 
-def cutoffs_by_day(reports: DataFrame) -> DataFrame:
-    """Per subject and day: the cut-offs of that day, and the first one after it.
+def cutoffs_by_day(reports: DataFrame, first: dt.date) -> DataFrame:
+    """Per subject and day from ``first`` to the last report: the cut-offs of that day, and the first one after it.
 
-    Days run from before anyone's first report to the subject's last one.
+    Only days with reports are put in order. Each then gives a row for itself and for the days
+    since the report day before it, so no task sorts the days of many subjects' whole calendars.
     """
-    per_day = (reports.groupBy("subject_id", F.to_date("submitted_at").alias("day"))
+    per_day = (reports.where("submitted_at is not null").groupBy("subject_id", F.to_date("submitted_at").alias("day"))
                .agg(F.sort_array(F.collect_set("submitted_at")).alias("cutoffs")))
-    first = reports.agg(F.min(F.to_date("submitted_at"))).first()[0] or dt.date(1970, 1, 2)
-    before = F.lit(first - dt.timedelta(days=1))
-    spine = (reports.groupBy("subject_id").agg(F.max(F.to_date("submitted_at")).alias("last"))
-             .select("subject_id", F.explode(F.sequence(before, "last")).alias("day")))
-    later = Window.partitionBy("subject_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
-    return (spine.join(per_day, ["subject_id", "day"], "left")
-            .select("subject_id", F.col("day").alias("arrival_day"), "cutoffs", before.alias("first_day"),
-                    F.min(F.col("cutoffs")[0]).over(later).alias("next")))
+    in_order = rolling.subject_window("day")
+    spans = per_day.select("subject_id", "day", "cutoffs", F.lead(F.col("cutoffs")[0]).over(in_order).alias("later"),
+                           F.coalesce(F.date_add(F.lag("day").over(in_order), 1), F.lit(first)).alias("start"))
+    own = F.col("arrival_day") == F.col("day")
+    return (spans.withColumn("arrival_day", F.explode(F.sequence("start", "day")))
+            .select("subject_id", "arrival_day", F.when(own, F.col("cutoffs")).alias("cutoffs"),
+                    F.when(own, F.col("later")).otherwise(F.col("cutoffs")[0]).alias("next")))
 
 
 def partials_by_cutoff(records: DataFrame, reports: DataFrame) -> DataFrame:
     """Daily partial sums of the records that became known between one cut-off (``since``) and the one before."""
-    days = cutoffs_by_day(reports)
-    first = days.agg(F.min("first_day")).first()[0] or dt.date(1970, 1, 1)
+    earliest = reports.agg(F.min(F.to_date("submitted_at"))).first()[0] or dt.date(1970, 1, 2)
+    first = earliest - dt.timedelta(days=1)  # stands for every day before anyone's first report
     arrived = F.greatest(F.to_date("ingested_at"), F.lit(first))
     since = F.coalesce(F.array_min(F.filter("cutoffs", lambda c: c >= F.col("ingested_at"))), F.col("next"))
     timed = (records.where(F.col("type").isin(*DAILY_TYPES)).withColumn("arrival_day", arrived)
-             .join(days, ["subject_id", "arrival_day"]).withColumn("since", since).where("since is not null"))
+             .join(cutoffs_by_day(reports, first), ["subject_id", "arrival_day"])
+             .withColumn("since", since).where("since is not null"))
     return daily.daily_partials(timed, by=("since",))
 
 
