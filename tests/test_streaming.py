@@ -89,6 +89,19 @@ def test_scored_stream_matches_the_batch_scores(spark, small_dir, scratch):
     assert_same_rows(stream_scored.current_scores(spark, store), want, key=["entry_id"])
 
 
+def test_scored_stream_reads_records_from_their_files(spark, small_dir, scratch, monkeypatch, capsys):
+    # Records held in memory would make a task's share of them many times its share of the files.
+    landing = {name: os.path.join(scratch, name) for name in ("r", "m")}
+    tables.health_records(spark, small_dir).write.parquet(os.path.join(landing["r"], "s0"))
+    tables.raw_manual_inputs(spark, small_dir).write.parquet(os.path.join(landing["m"], "s0"))
+    monkeypatch.setattr(stream_scored.ScoredStore, "apply", lambda store, records, manual, version: records.explain())
+    r = stream_daily.read_landing(spark, landing["r"] + "/*", stream_daily.RECORD_STREAM_SCHEMA)
+    m = stream_daily.read_landing(spark, landing["m"] + "/*", MANUAL_SCHEMA)
+    stream_scored.start_scored_days(r, m, os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")).awaitTermination()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "InMemoryTableScan" not in plan
+
+
 def test_export_stream_keeps_the_latest_good_upload(spark, small_dir, scratch):
     docs = tables.export_documents(spark, small_dir)
     landing, store, ckpt = (os.path.join(scratch, x) for x in ("landing", "store", "ckpt"))

@@ -42,17 +42,23 @@ class ScoredStore:
         self.scored = VersionedTable(spark, os.path.join(path, "scored"), by_hash("subject_id"))
 
     def apply(self, records: DataFrame, manual_raw: DataFrame, version: int) -> None:
-        daily = self.days.apply(daily_ops.daily_partials(records), version)
+        """Fold a batch into the tables; its daily sums, reports and subjects are held meanwhile, never its records."""
+        partials = daily_ops.daily_partials(records).persist()
+        manual_raw = manual_raw.persist()
         manual_new = typed_manual_inputs(manual_raw)
-        manual = self.manual.upsert(manual_new, ["entry_id"], version)
-        touched = (daily_ops.contributions(records).where(F.col("type").isNotNull()).select("subject_id")
-                   .unionByName(manual_new.select("subject_id")).distinct())
-        combined = chain.combined_dataset(
-            daily.join(touched, "subject_id", "left_semi"),
-            manual.join(touched, "subject_id", "left_semi"),
-        )
-        scored = scoring.add_risk_score(combined).select(*SCORED_OUTPUT)
-        self.scored.upsert(scored, ["subject_id"], version, replaced=touched)
+        touched = partials.select("subject_id").unionByName(manual_new.select("subject_id")).distinct().persist()
+        try:
+            daily = self.days.apply(partials, version)
+            manual = self.manual.upsert(manual_new, ["entry_id"], version)
+            combined = chain.combined_dataset(
+                daily.join(touched, "subject_id", "left_semi"),
+                manual.join(touched, "subject_id", "left_semi"),
+            )
+            scored = scoring.add_risk_score(combined).select(*SCORED_OUTPUT)
+            self.scored.upsert(scored, ["subject_id"], version, replaced=touched)
+        finally:
+            for held in touched, manual_raw, partials:
+                held.unpersist()
 
 
 def tagged_union(records: DataFrame, manual: DataFrame) -> DataFrame:
@@ -69,15 +75,11 @@ def start_scored_days(records: DataFrame, manual: DataFrame, store_path: str, ch
     store = ScoredStore(spark, store_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store.apply(
-                batch.where(F.col("source") == "record").select(*RECORD_FIELDS),
-                batch.where(F.col("source") == "manual").select(*MANUAL_FIELDS),
-                batch_id,
-            )
-        finally:
-            batch.unpersist()
+        store.apply(
+            batch.where(F.col("source") == "record").select(*RECORD_FIELDS),
+            batch.where(F.col("source") == "manual").select(*MANUAL_FIELDS),
+            batch_id,
+        )
 
     writer = tagged_union(records, manual).writeStream \
         .option("checkpointLocation", checkpoint).foreachBatch(process)
